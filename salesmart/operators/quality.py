@@ -74,15 +74,17 @@ def check_rules(df: DataFrame, table: str, rules: list) -> DataFrame:
     return _violations(df, table, rules)
 
 
-def check_primary_key(df: DataFrame, table: str, key: list[str]) -> DataFrame:
+def check_primary_key(df: DataFrame, table: str, key: list[str], nullable: tuple = ()) -> DataFrame:
     """Rows, null keys and duplicate keys (rows with a non-null key minus distinct non-null keys).
 
     One grouping on the key (partially aggregated before its shuffle), then a
-    global sum over the groups.
+    global sum over the groups.  Columns in ``nullable`` may be null, a null
+    then counting as one value of the key.
     """
     present = F.lit(True)
     for k in key:
-        present = present & F.col(k).isNotNull()
+        if k not in nullable:
+            present = present & F.col(k).isNotNull()
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).withColumn("_present", present)
     return per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
@@ -91,9 +93,9 @@ def check_primary_key(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     ).select(F.lit(table).alias("table_name"), "rows", "null_keys", "duplicate_keys")
 
 
-def primary_key_report(df: DataFrame, table: str, key: list[str]) -> DataFrame:
+def primary_key_report(df: DataFrame, table: str, key: list[str], nullable: tuple = ()) -> DataFrame:
     """The primary-key counts as report rows."""
-    pk = check_primary_key(df, table, key)
+    pk = check_primary_key(df, table, key, nullable)
     column = ",".join(key)
     return pk.select(
         "table_name",

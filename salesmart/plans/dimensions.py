@@ -64,27 +64,31 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
-def product_values(products: DataFrame, stats: DataFrame, as_of: dt.datetime) -> DataFrame:
+def product_values(products: DataFrame, stats: DataFrame, as_of, by: tuple = ()) -> DataFrame:
     """Dimension values of product rows (without key and version columns).
 
     Rows equal in name, number, days on the market, unit margin and style
-    merge into one, their ratings pooled; with unique product numbers that is
-    one row per product.  Ratings of unknown products never join.
+    (and the ``by`` columns) merge into one, their ratings pooled; with unique
+    product numbers that is one row per product.  Ratings of unknown products
+    never join.  ``as_of`` is a datetime or a column (one per extract row).
     """
-    p = lookup_join(products.select(*PRODUCT_COLUMNS), stats, "product_id", "left")
+    as_of_col = as_of if not isinstance(as_of, (dt.datetime, dt.date)) else X.ts_lit(as_of)
+    p = lookup_join(products.select(*PRODUCT_COLUMNS, *by), stats, "product_id", "left")
     values = p.select(
+        *by,
         F.col("name").alias("product_name"),
         "product_number",
-        X.days_on_market("sell_start_date", "sell_end_date", X.ts_lit(as_of)).alias("days_on_the_market"),
+        X.days_on_market("sell_start_date", "sell_end_date", as_of_col).alias("days_on_the_market"),
         (F.col("list_price") - F.col("standard_cost")).alias("profit_margin"),
         X.style_label("style").alias("product_style"),
         "rating_tenths",
         "rating_count",
     )
     grouped = values.groupBy(
-        "product_name", "product_number", "days_on_the_market", "profit_margin", "product_style"
+        *by, "product_name", "product_number", "days_on_the_market", "profit_margin", "product_style"
     ).agg(F.sum("rating_tenths").alias("rating_tenths"), F.sum("rating_count").alias("rating_count"))
     return grouped.select(
+        *by,
         "product_name",
         "product_number",
         "days_on_the_market",

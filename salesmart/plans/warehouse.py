@@ -190,6 +190,36 @@ def build_fact_table(build: Build, sources: Sources, keep_unassigned: bool = Fal
     return _write(build, "fact_sale", keyed)
 
 
+def build_dimensions(spark: SparkSession, sources: Sources, params: LoadParams = LoadParams(),
+                     run_dir: str | None = None, gate: bool = True) -> Build:
+    """Stage ratings and build the three dimensions into one run directory."""
+    build = Build(run_dir or new_run_dir(spark, "warehouse"))
+    staging = build_staging(build, sources)
+    if gate:
+        Q.require_clean(check_wide(build, "stg_product_rating"))
+    build_dim_date_table(build, spark, params)
+    build_dim_product_table(build, sources, staging, params, gate)
+    build_dim_sales_associate_table(build, sources, params, gate)
+    return build
+
+
+def fact_rows(build: Build, sources: Sources, keep_unassigned: bool = False) -> DataFrame:
+    """The fact's rows (keys and measures, no ``sale_id``) from a build's dimensions, unmaterialised.
+
+    Analyses that only aggregate fact rows read this directly and skip the
+    key assignment and the write of the fact.
+    """
+    conflicts = lookup_conflicts(build["dim_sales_associate"]).limit(5).collect()
+    if conflicts:
+        raise LookupConflict(f"associate names and years match several associate rows: {conflicts}")
+    resolved = resolve_lines(sources, build["dim_date"], build["dim_product"], build["dim_sales_associate"])
+    rolled = fact_rollup(loadable_lines(resolved, keep_unassigned))
+    return rolled.select(
+        F.col("order_qty").cast("smallint").alias("order_qty"), "gross_discount", "profit_margin",
+        "date_key", "product_key", "sales_associate_key",
+    )
+
+
 def build_warehouse(
     spark: SparkSession,
     sources: Sources,
@@ -203,13 +233,7 @@ def build_warehouse(
     With ``gate`` each table's single-table rules are enforced before it is
     written, so a value that would not fit its declared type stops the run.
     """
-    build = Build(run_dir or new_run_dir(spark, "warehouse"))
-    staging = build_staging(build, sources)
-    if gate:
-        Q.require_clean(check_wide(build, "stg_product_rating"))
-    build_dim_date_table(build, spark, params)
-    build_dim_product_table(build, sources, staging, params, gate)
-    build_dim_sales_associate_table(build, sources, params, gate)
+    build = build_dimensions(spark, sources, params, run_dir, gate)
     build_fact_table(build, sources, keep_unassigned, gate)
     return build
 
@@ -248,7 +272,8 @@ def quality_report(build: Build) -> DataFrame:
         parts.append(Q.primary_key_report(build["dim_product"], "dim_product", ["product_number"])
                      .withColumn("rule", F.concat(F.lit("natural_"), F.col("rule"))))
     if "fact_sale" in build.tables:
-        parts.append(Q.primary_key_report(build["fact_sale"], "fact_sale", ["date_key", "product_key", "sales_associate_key"])
+        parts.append(Q.primary_key_report(build["fact_sale"], "fact_sale", ["date_key", "product_key", "sales_associate_key"],
+                                          nullable=("sales_associate_key",))
                      .withColumn("rule", F.concat(F.lit("grain_"), F.col("rule"))))
         for column, parent in (("date_key", "dim_date"), ("product_key", "dim_product"),
                                ("sales_associate_key", "dim_sales_associate")):
