@@ -421,3 +421,10 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.product_snapshot_changes(_sources(spark, data_dir))
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact loaded from rows modified before 2024-07-01, then merged with every later row."""
+    from salesmart.plans.incremental import merge_late_rows
+
+    return merge_late_rows(spark, _sources(spark, data_dir), FIRST_LOAD_CUTOFF, PARAMS)

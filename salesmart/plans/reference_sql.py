@@ -468,3 +468,7 @@ BY_QUERY = {
     "check_fact_foreign_keys": CHECK_FACT_FOREIGN_KEYS_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
 }
+
+ACCEPTED_FILE_RATINGS_SQL = _with(*_BASE) + """
+SELECT 'csv' AS source, file_name, line_number AS item, product_id, rating FROM csv_ratings
+UNION ALL SELECT 'json', file_name, position, product_id, rating FROM json_ratings"""

@@ -85,16 +85,20 @@ def csv_file_verdicts(files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_exploded(files: DataFrame, accepted: bool) -> DataFrame:
-    f = _with_csv_verdict(distinct_files(files)).where(F.col("accepted") == F.lit(accepted))
+def _csv_exploded(files: DataFrame, accepted: bool, dedupe: bool = True) -> DataFrame:
+    f = _with_csv_verdict(distinct_files(files) if dedupe else files).where(F.col("accepted") == F.lit(accepted))
     return f.select("file_name", F.posexplode("_lines").alias("_pos", "line")).where(
         F.col("_pos") >= PREAMBLE_LINES
     ).withColumn("line_number", (F.col("_pos") + 1).cast("int"))
 
 
-def parse_rating_csv(files: DataFrame) -> DataFrame:
-    """One typed row per data line of each accepted CSV file."""
-    lines = _csv_exploded(files, accepted=True)
+def parse_rating_csv(files: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One typed row per data line of each accepted CSV file.
+
+    ``dedupe=False`` parses the rows as given (one row per file already, as in a
+    de-duplicated stream); every step is then row-local.
+    """
+    lines = _csv_exploded(files, accepted=True, dedupe=dedupe)
     fields = _csv_fields(F.col("line"))
     return lines.select(
         "file_name",
@@ -104,9 +108,9 @@ def parse_rating_csv(files: DataFrame) -> DataFrame:
     )
 
 
-def rating_csv_rejects(files: DataFrame) -> DataFrame:
+def rating_csv_rejects(files: DataFrame, dedupe: bool = True) -> DataFrame:
     """The malformed data lines of rejected CSV files, the load's error output."""
-    lines = _csv_exploded(files, accepted=False)
+    lines = _csv_exploded(files, accepted=False, dedupe=dedupe)
     return lines.where(~csv_line_is_valid(F.col("line"))).select("file_name", "line_number", "line")
 
 
@@ -146,9 +150,9 @@ def json_file_verdicts(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_rating_json(files: DataFrame) -> DataFrame:
+def parse_rating_json(files: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per element of each accepted JSON file; position is 1-based."""
-    f = _with_json_verdict(distinct_files(files)).where(F.col("accepted"))
+    f = _with_json_verdict(distinct_files(files) if dedupe else files).where(F.col("accepted"))
     e = f.select("file_name", F.posexplode("_elements").alias("_pos", "e"))
     return e.select(
         "file_name",
@@ -158,12 +162,12 @@ def parse_rating_json(files: DataFrame) -> DataFrame:
     )
 
 
-def rating_json_rejects(files: DataFrame) -> DataFrame:
+def rating_json_rejects(files: DataFrame, dedupe: bool = True) -> DataFrame:
     """The invalid elements of rejected JSON files.
 
     A document that is not a JSON array at all is reported once with position 0.
     """
-    f = _with_json_verdict(distinct_files(files)).where(~F.col("accepted"))
+    f = _with_json_verdict(distinct_files(files) if dedupe else files).where(~F.col("accepted"))
     unreadable = f.where(F.col("_elements").isNull()).select(
         "file_name", F.lit(0).cast("int").alias("position")
     )
