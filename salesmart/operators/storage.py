@@ -27,12 +27,12 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        else:
-            root = tempfile.mkdtemp(prefix="salesmart-")
-            spark.conf.set(CHECKPOINT_CONF, root)
+        # The setting is fixed once the context starts, so an unset session
+        # gets its checkpoint directory through the context instead.
+        root = sc.getCheckpointDir()
+        if not root:
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+            root = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -29,8 +29,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    if not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", checkpoint)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(checkpoint)
     session.sparkContext.setLogLevel("ERROR")
     yield session
