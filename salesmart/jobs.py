@@ -30,9 +30,9 @@ from salesmart.plans.dimensions import (
     product_values,
     rating_stats,
 )
-from salesmart.plans.facts import resolve_lines
+from salesmart.plans.facts import LOADED, resolve_lines
 from salesmart.sources import rating_files as RF
-from salesmart.sources.staging import staged_ratings
+from salesmart.sources.staging import dated_ratings, staged_ratings
 from salesmart.sources.tables import Sources, distinct_rows
 
 PARAMS = LoadParams()
@@ -321,6 +321,16 @@ def fiscal_year_style_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fiscal_year_style_growth(fact, b["dim_date"], b["dim_product"])
 
 
+def reseller_vs_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact sales per calendar year split into online orders and orders placed through sales people."""
+    src, b = _dims(spark, data_dir)
+    lines = resolve_lines(
+        src, b["dim_date"], b["dim_product"], b["dim_sales_associate"],
+        order_columns=("order_date", "online_order_flag"),
+    )
+    return A.sales_by_order_channel(lines.where(F.col("reason") == LOADED))
+
+
 def _associates(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "dim_sales_associate"))
@@ -406,6 +416,11 @@ def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.product_rating_summary(_sources(spark, data_dir))
 
 
+def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per product and year over reviews and delivered rating files, with its yearly move."""
+    return R.product_rating_trend(dated_ratings(_sources(spark, data_dir)))
+
+
 def rating_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     return R.rating_by_style(src, staged_ratings(src))

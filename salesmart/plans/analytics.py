@@ -198,3 +198,22 @@ def products_in_margin_range(dim_product: DataFrame, lo, hi) -> DataFrame:
     lo_c = F.lit(lo).cast("decimal(19,4)")
     hi_c = F.lit(hi).cast("decimal(19,4)")
     return dim_product.where(F.col("profit_margin").between(lo_c, hi_c))
+
+
+def sales_by_order_channel(loaded_lines: DataFrame) -> DataFrame:
+    """Orders, lines, quantity, gross discount and realised profit per order year and online flag.
+
+    ``loaded_lines`` are the order lines that reach the fact, carrying their
+    order's ``order_date`` and ``online_order_flag``, so the two channels of a
+    year add up to the fact's quantity and discount for that year.  Profit is
+    the exact line profit summed per group and rounded to 4 places.  Lines
+    aggregate partially before the shuffle; the order count distinct-aggregates
+    on (year, flag, order id), spreading even a dominant channel over tasks.
+    """
+    return loaded_lines.groupBy(F.year("order_date").alias("year"), "online_order_flag").agg(
+        F.countDistinct("sales_order_id").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("order_lines"),
+        F.sum("order_qty").cast("bigint").alias("order_qty"),
+        F.sum("gross_discount").cast(SUM_MONEY).alias("gross_discount"),
+        F.round(F.sum("line_profit"), 4).cast(SUM_MONEY).alias("profit_margin"),
+    )

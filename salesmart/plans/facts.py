@@ -59,9 +59,18 @@ def lookup_conflicts(dim_sales_associate: DataFrame) -> DataFrame:
     )
 
 
-def resolved_orders(sources: Sources, dim_date: DataFrame, dim_sales_associate: DataFrame) -> DataFrame:
-    """One row per order with its date key and associate key (null when unresolved) and flags."""
-    orders = distinct_rows(sources.sales_order_header, "sales_order_header", ["order_date", "sales_person_id"])
+def resolved_orders(
+    sources: Sources, dim_date: DataFrame, dim_sales_associate: DataFrame, order_columns: tuple = ()
+) -> DataFrame:
+    """One row per order with its date key and associate key (null when unresolved) and flags.
+
+    ``order_columns`` names further header columns carried along, for
+    analyses that split sales by an order attribute.
+    """
+    extra = [c for c in order_columns if c not in ("order_date", "sales_person_id")]
+    orders = distinct_rows(
+        sources.sales_order_header, "sales_order_header", ["order_date", "sales_person_id", *extra]
+    )
     dates = dim_date.select(F.col("date").alias("order_date"), "date_key")
     o = lookup_join(orders, dates, "order_date", "left")
     people = named_sales_people(sources).select(
@@ -77,6 +86,7 @@ def resolved_orders(sources: Sources, dim_date: DataFrame, dim_sales_associate:
         "sales_person_id",
         F.coalesce(F.col("_named"), F.lit(False)).alias("person_known"),
         "sales_associate_key",
+        *extra,
     )
 
 
@@ -96,15 +106,17 @@ def resolve_lines(
     dim_product: DataFrame,
     dim_sales_associate: DataFrame,
     all_lines: bool = False,
+    order_columns: tuple = (),
 ) -> DataFrame:
     """Distinct order lines with their three keys, line measures and the reason they (do not) load.
 
     With ``all_lines`` every distinct line is kept (orphans included) and
     ``reason`` names the first failing rule; otherwise only lines whose order
-    exists are kept, which lets the large join stay an inner join.
+    exists are kept, which lets the large join stay an inner join.  Header
+    columns named in ``order_columns`` ride along through the same join.
     """
     lines = distinct_rows(sources.sales_order_detail, "sales_order_detail", LINE_COLUMNS)
-    orders = resolved_orders(sources, dim_date, dim_sales_associate).withColumn("_order", F.lit(True))
+    orders = resolved_orders(sources, dim_date, dim_sales_associate, order_columns).withColumn("_order", F.lit(True))
     joined = lines.join(orders, "sales_order_id", "left" if all_lines else "inner")
     joined = lookup_join(joined, product_lookup(sources, dim_product), "product_id", "left")
     reason = (
@@ -126,6 +138,7 @@ def resolve_lines(
         X.line_profit("line_total", "order_qty", "standard_cost").alias("line_profit"),
         "line_total",
         reason.alias("reason"),
+        *order_columns,
     )
 
 

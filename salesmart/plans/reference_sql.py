@@ -423,6 +423,36 @@ UNION ALL SELECT 'dim_sales_associate', count(*) FROM dim_sales_associate
 UNION ALL SELECT 'fact_sale', count(*) FROM fact_sale"""
 
 # Query name -> reference SQL.
+RESELLER_VS_ONLINE_SALES_SQL = _with(*_STAR) + """
+SELECT CAST(year(h.order_date) AS INTEGER) AS year, h.online_order_flag,
+       count(DISTINCT lk.sales_order_id) AS orders, count(*) AS order_lines,
+       CAST(sum(lk.order_qty) AS BIGINT) AS order_qty,
+       CAST(sum(round(lk.unit_price * lk.unit_price_discount, 4) * lk.order_qty) AS DECIMAL(38,4)) AS gross_discount,
+       CAST(round(sum(lk.line_total - lk.order_qty * lk.standard_cost), 4) AS DECIMAL(38,4)) AS profit_margin
+FROM line_keys lk JOIN h USING (sales_order_id)
+GROUP BY 1, 2"""
+
+PRODUCT_RATING_TREND_SQL = _with(*_BASE) + """
+, csv_at AS (SELECT file_name, min(received_at) AS rated_at FROM rating_csv_files GROUP BY file_name),
+json_at AS (SELECT file_name, min(received_at) AS rated_at FROM rating_json_files GROUP BY file_name),
+dated AS (
+  SELECT product_id, rating, review_date AS rated_at FROM rv
+  UNION ALL SELECT c.product_id, c.rating, a.rated_at FROM csv_ratings c JOIN csv_at a USING (file_name)
+  UNION ALL SELECT j.product_id, j.rating, a.rated_at FROM json_ratings j JOIN json_at a USING (file_name)),
+per AS (
+  SELECT product_id, CAST(year(rated_at) AS INTEGER) AS rating_year, count(*) AS ratings,
+         CAST(CAST(sign(sum(CAST(rating * 10 AS BIGINT))) * ((20 * abs(sum(CAST(rating * 10 AS BIGINT))) + count(*))
+              // (2 * count(*))) AS DECIMAL(20,0)) / 100 AS DECIMAL(4,2)) AS mean_rating
+  FROM dated GROUP BY 1, 2),
+lagged AS (
+  SELECT *, lag(rating_year) OVER w AS previous_rating_year, lag(mean_rating) OVER w AS previous_mean_rating
+  FROM per WINDOW w AS (PARTITION BY product_id ORDER BY rating_year))
+SELECT product_id, rating_year, ratings, mean_rating, previous_rating_year, previous_mean_rating,
+       CAST(mean_rating - previous_mean_rating AS DECIMAL(5,2)) AS change_in_rating,
+       CASE WHEN previous_mean_rating IS NULL THEN 'N/A' WHEN mean_rating > previous_mean_rating THEN '+'
+            WHEN mean_rating < previous_mean_rating THEN '-' ELSE '=' END AS trend
+FROM lagged""".lstrip("\n")
+
 BY_QUERY = {
     "stage_product_ratings": STAGED_RATINGS_SQL,
     "ingest_rating_csv": RATING_CSV_ROWS_SQL,
@@ -443,6 +473,8 @@ BY_QUERY = {
     "sales_by_associate_year": SALES_BY_ASSOCIATE_YEAR_SQL,
     "product_profitability": PRODUCT_PROFITABILITY_SQL,
     "top_products_by_profit": TOP_PRODUCTS_BY_PROFIT_SQL,
+    "reseller_vs_online_sales": RESELLER_VS_ONLINE_SALES_SQL,
+    "product_rating_trend": PRODUCT_RATING_TREND_SQL,
     "products_never_sold": PRODUCTS_NEVER_SOLD_SQL,
     "fiscal_year_style_growth": FISCAL_YEAR_STYLE_GROWTH_SQL,
     "top_associates_per_year": TOP_ASSOCIATES_PER_YEAR_SQL,

@@ -8,7 +8,7 @@ and rating files that were refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import expressions as X
@@ -314,3 +314,26 @@ def product_snapshot_changes(sources: Sources) -> DataFrame:
         F.array().cast("array<string>").alias("changed_columns"),
     )
     return new_or_changed.unionByName(removed)
+
+
+def product_rating_trend(dated: DataFrame) -> DataFrame:
+    """Per product id and year of rating: ratings, the rounded mean, and the move from the previous rated year.
+
+    Ratings collapse to one row per product and year with a partial aggregate
+    before the shuffle, so a product drawing a large share of ratings costs one
+    row per task; the year-over-year window then sees one row per rated year.
+    """
+    per = dated.groupBy("product_id", F.year("rated_at").alias("rating_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("ratings"),
+        F.sum(X.rating_tenths("rating")).alias("_tenths"),
+        F.count("rating").alias("_n"),
+    )
+    per = per.select("product_id", "rating_year", "ratings", X.mean_rating("_tenths", "_n").alias("mean_rating"))
+    w = Window.partitionBy("product_id").orderBy("rating_year")
+    prev = F.lag("mean_rating").over(w)
+    out = per.select("*", F.lag("rating_year").over(w).alias("previous_rating_year"), prev.alias("previous_mean_rating"))
+    change = (F.col("mean_rating") - F.col("previous_mean_rating")).cast("decimal(5,2)")
+    return out.select(
+        "product_id", "rating_year", "ratings", "mean_rating", "previous_rating_year", "previous_mean_rating",
+        change.alias("change_in_rating"), X.trend(change).alias("trend"),
+    )

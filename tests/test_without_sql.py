@@ -226,3 +226,20 @@ def test_column_comments_round_trip(spark, data_root):
 def test_created_tables_are_empty_and_typed(spark, data_root):
     rows = jobs.create_warehouse_tables(spark, _dir(data_root, "sf0.001")).collect()
     assert {r.table_name for r in rows} >= {"dim_date", "dim_product", "dim_sales_associate", "fact_sale"}
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_order_channels_add_up_to_the_fact(spark, data_root, dataset):
+    data_dir = _dir(data_root, dataset)
+    split = jobs.reseller_vs_online_sales(spark, data_dir)
+    months = jobs.sales_by_calendar_month(spark, data_dir)
+
+    def per_year(df):
+        agg = df.groupBy(F.col("year").cast("int").alias("year")).agg(
+            F.sum("order_qty").alias("q"), F.sum("gross_discount").alias("d")
+        )
+        return {r.year: (r.q, r.d) for r in agg.collect()}
+
+    assert per_year(split) == per_year(months)
+    flags = [r.online_order_flag for r in split.select("online_order_flag").collect()]
+    assert len(flags) == len(split.select("year", "online_order_flag").distinct().collect())
