@@ -26,7 +26,9 @@ from salesmart.plans import schema as S
 from salesmart.plans import warehouse as W
 from salesmart.plans.dimensions import (
     ASSOCIATE_ORDER,
+    associate_bonuses,
     associate_dimension_rows,
+    associate_year_totals,
     product_values,
     rating_stats,
 )
@@ -337,6 +339,12 @@ def _associates(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.build_dim_sales_associate_table(build, src, PARAMS)
 
 
+def associate_commission_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission owed per associate and year (rate times yearly order sales), beside the bonus."""
+    src = _sources(spark, data_dir)
+    return A.associate_commissions(associate_year_totals(src), associate_bonuses(src))
+
+
 def top_associates_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_associates_per_year(_associates(spark, data_dir), 3)
 

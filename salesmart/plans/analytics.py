@@ -217,3 +217,20 @@ def sales_by_order_channel(loaded_lines: DataFrame) -> DataFrame:
         F.sum("gross_discount").cast(SUM_MONEY).alias("gross_discount"),
         F.round(F.sum("line_profit"), 4).cast(SUM_MONEY).alias("profit_margin"),
     )
+
+
+def associate_commissions(year_totals: DataFrame, bonuses: DataFrame) -> DataFrame:
+    """Commission owed per associate and calendar year beside the associate's bonus.
+
+    ``year_totals`` holds one row per associate name, commission rate and
+    year with its order sales; the commission owed is the rate times those
+    sales, rounded half up to 4 places.  ``bonuses`` (one row per associate,
+    bounded by the number of sales people) joins through a size-checked lookup.
+    """
+    joined = lookup_join(year_totals, bonuses, ["last_name_key", "first_name_key", "commission_pct"], "left")
+    return joined.select(
+        "last_name", "first_name", "commission_pct", "sales_year", "total_sales",
+        X.round_money(F.col("total_sales") * F.col("commission_pct")).alias("commission_owed"),
+        F.col("bonus").cast(SUM_MONEY).alias("bonus"),
+        "sales_people",
+    )

@@ -133,6 +133,18 @@ def named_sales_people(sources: Sources) -> DataFrame:
     )
 
 
+def associate_bonuses(sources: Sources) -> DataFrame:
+    """Per associate (name keys and commission rate): the summed bonus and number of sales people merged in."""
+    sp = distinct_rows(sources.sales_person, "sales_person", ["commission_pct", "bonus"])
+    pe = distinct_rows(sources.person, "person", ["first_name", "last_name"])
+    named = sp.join(pe, "business_entity_id")
+    return named.groupBy(
+        X.name_key("last_name").alias("last_name_key"),
+        X.name_key("first_name").alias("first_name_key"),
+        "commission_pct",
+    ).agg(F.sum("bonus").alias("bonus"), F.count(F.lit(1)).cast("bigint").alias("sales_people"))
+
+
 def associate_year_totals(sources: Sources) -> DataFrame:
     """Total order subtotal per associate name, commission and calendar year.
 

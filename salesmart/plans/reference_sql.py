@@ -453,6 +453,16 @@ SELECT product_id, rating_year, ratings, mean_rating, previous_rating_year, prev
             WHEN mean_rating < previous_mean_rating THEN '-' ELSE '=' END AS trend
 FROM lagged""".lstrip("\n")
 
+ASSOCIATE_COMMISSION_BY_YEAR_SQL = _with(_SOURCES, _DIM_SALES_ASSOCIATE) + """
+, bon AS (
+  SELECT lower(rtrim(pe.last_name)) AS lk, lower(rtrim(pe.first_name)) AS fk, sp.commission_pct,
+         sum(sp.bonus) AS bonus, count(*) AS sales_people
+  FROM sp JOIN pe USING (business_entity_id) GROUP BY 1, 2, 3)
+SELECT y.last_name, y.first_name, y.commission_pct, CAST(y.sales_year AS INTEGER) AS sales_year, y.total_sales,
+       CAST(round(y.total_sales * y.commission_pct, 4) AS DECIMAL(19,4)) AS commission_owed,
+       CAST(b.bonus AS DECIMAL(38,4)) AS bonus, b.sales_people
+FROM sa_years y LEFT JOIN bon b USING (lk, fk, commission_pct)""".lstrip("\n")
+
 BY_QUERY = {
     "stage_product_ratings": STAGED_RATINGS_SQL,
     "ingest_rating_csv": RATING_CSV_ROWS_SQL,
@@ -475,6 +485,7 @@ BY_QUERY = {
     "top_products_by_profit": TOP_PRODUCTS_BY_PROFIT_SQL,
     "reseller_vs_online_sales": RESELLER_VS_ONLINE_SALES_SQL,
     "product_rating_trend": PRODUCT_RATING_TREND_SQL,
+    "associate_commission_by_year": ASSOCIATE_COMMISSION_BY_YEAR_SQL,
     "products_never_sold": PRODUCTS_NEVER_SOLD_SQL,
     "fiscal_year_style_growth": FISCAL_YEAR_STYLE_GROWTH_SQL,
     "top_associates_per_year": TOP_ASSOCIATES_PER_YEAR_SQL,
