@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.storage import materialize
 
-_ROWS_PER_PARTITION = 2_000_000
 
 
 def _partition_count(df: DataFrame) -> int:
