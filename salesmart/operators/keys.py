@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from salesmart.operators.storage import materialize
 
 
-
 def _partition_count(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
