@@ -70,7 +70,7 @@ def stage_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         RF.rating_json_rejects(src.rating_json_files).select("file_name").distinct(),
         f"{build.run_dir}/rating_json_rejected_files",
     )
-    Q.require_clean(W.check_wide(build, "stg_product_rating"))
+    W.gate_wide(build, "stg_product_rating")
     W.publish(spark, {"stg_product_rating": build.paths["stg_product_rating"]})
     return W.published(spark, "stg_product_rating")
 

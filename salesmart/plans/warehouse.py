@@ -108,6 +108,7 @@ class Build:
     wide: dict = field(default_factory=dict)
     tables: dict = field(default_factory=dict)
     paths: dict = field(default_factory=dict)
+    checked: set = field(default_factory=set)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -129,6 +130,12 @@ def check_wide(build: Build, name: str) -> DataFrame:
     return Q.check_rules(build.wide[name], name, RULES[name]())
 
 
+def gate_wide(build: Build, name: str) -> None:
+    """Enforce a table's single-table rules before it is written, and remember that they passed."""
+    Q.require_clean(check_wide(build, name))
+    build.checked.add(name)
+
+
 def build_staging(build: Build, sources: Sources) -> DataFrame:
     table = _write(build, "stg_product_rating", staged_ratings(sources))
     build.wide["stg_product_rating"] = table
@@ -153,7 +160,7 @@ def build_dim_product_table(build: Build, sources: Sources, ratings: DataFrame,
     keyed = keyed_dim_product(build, sources, ratings, params)
     build.wide["dim_product"] = keyed
     if gate:
-        Q.require_clean(check_wide(build, "dim_product"))
+        gate_wide(build, "dim_product")
     return _write(build, "dim_product", keyed, cluster_by="profit_margin")
 
 
@@ -168,7 +175,7 @@ def build_dim_sales_associate_table(build: Build, sources: Sources, params: Load
     keyed = keyed_dim_sales_associate(build, sources, params)
     build.wide["dim_sales_associate"] = keyed
     if gate:
-        Q.require_clean(check_wide(build, "dim_sales_associate"))
+        gate_wide(build, "dim_sales_associate")
     return _write(build, "dim_sales_associate", keyed)
 
 
@@ -186,7 +193,7 @@ def build_fact_table(build: Build, sources: Sources, keep_unassigned: bool = Fal
     keyed = keyed_fact(build, sources, keep_unassigned)
     build.wide["fact_sale"] = keyed
     if gate:
-        Q.require_clean(check_wide(build, "fact_sale"))
+        gate_wide(build, "fact_sale")
     return _write(build, "fact_sale", keyed)
 
 
@@ -196,7 +203,7 @@ def build_dimensions(spark: SparkSession, sources: Sources, params: LoadParams =
     build = Build(run_dir or new_run_dir(spark, "warehouse"))
     staging = build_staging(build, sources)
     if gate:
-        Q.require_clean(check_wide(build, "stg_product_rating"))
+        gate_wide(build, "stg_product_rating")
     build_dim_date_table(build, spark, params)
     build_dim_product_table(build, sources, staging, params, gate)
     build_dim_sales_associate_table(build, sources, params, gate)
@@ -262,9 +269,16 @@ def foreign_key_report(build: Build) -> DataFrame:
     )
 
 
-def quality_report(build: Build) -> DataFrame:
-    """Every rule over every table of the build, as (table_name, rule, column_name, violations)."""
-    parts = [check_wide(build, name) for name in RULES if name in build.wide]
+def quality_report(build: Build, skip_checked: bool = False) -> DataFrame:
+    """Every rule over every table of the build, as (table_name, rule, column_name, violations).
+
+    With ``skip_checked`` the single-table rules of tables already gated
+    during the build are not counted again, which saves a scan of each.
+    """
+    parts = [
+        check_wide(build, name) for name in RULES
+        if name in build.wide and not (skip_checked and name in build.checked)
+    ]
     for name in ("dim_date", "dim_product", "dim_sales_associate", "fact_sale"):
         if name in build.tables:
             parts.append(Q.primary_key_report(build[name], name, list(S.BY_NAME[name].key)))
@@ -304,7 +318,7 @@ def published(spark: SparkSession, name: str, database: str = DATABASE) -> DataF
 
 def checked_publish(spark: SparkSession, build: Build, names: list | None = None, database: str = DATABASE) -> None:
     """Publish the build's tables only if every rule of every table passes; raise otherwise."""
-    Q.require_clean(quality_report(build))
+    Q.require_clean(quality_report(build, skip_checked=True))
     chosen = names or list(build.paths)
     publish(spark, {n: build.paths[n] for n in chosen if not n.startswith("_")}, database)
 
