@@ -128,6 +128,39 @@ def foreign_key_report(child: DataFrame, table: str, parent: DataFrame, column:
     )
 
 
+def foreign_keys_report(child: DataFrame, table: str, parents: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Foreign-key violations of several columns, counted in one pass over ``child``.
+
+    ``parents`` holds (column, parent table keyed by the same column name).
+    Each parent's distinct keys join as a size-checked lookup, so the child is
+    scanned once however many keys it has; null values are not checked.
+    """
+    columns = [c for c, _ in parents]
+    marked = child.select(*dict.fromkeys(columns))
+    for i, (column, parent) in enumerate(parents):
+        keys = parent.select(column).distinct().withColumn(f"_found{i}", F.lit(True))
+        marked = lookup_join(marked, keys, column, "left")
+    counts = marked.agg(
+        *[
+            F.count_if(F.col(c).isNotNull() & F.col(f"_found{i}").isNull()).cast("bigint").alias(f"_v{i}")
+            for i, c in enumerate(columns)
+        ]
+    )
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit("foreign_key").alias("rule"),
+                    F.lit(c).alias("column_name"),
+                    F.col(f"_v{i}").alias("violations"),
+                )
+                for i, c in enumerate(columns)
+            ]
+        )
+    )
+    return counts.select(stacked.alias("r")).select(F.lit(table).alias("table_name"), "r.*")
+
+
 def failures(report: DataFrame) -> list:
     """Rows of a report with violations; the report is a few rows per table."""
     return [r.asDict() for r in report.where(F.col("violations") != 0).collect()]

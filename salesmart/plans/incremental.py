@@ -145,9 +145,11 @@ def merge_late_rows(
         Q.primary_key_report(fact, "fact_sale", FACT_KEYS)
     ).unionByName(Q.check_rules(state.withColumnRenamed("order_qty", "order_qty"), "fact_sale",
                                 Q.width_rules({"order_qty": "smallint"})))
-    for column, parent in (("date_key", "dim_date"), ("product_key", "dim_product"),
-                           ("sales_associate_key", "dim_sales_associate")):
-        report = report.unionByName(Q.foreign_key_report(fact, "fact_sale", build[parent], column))
+    parents = (("date_key", "dim_date"), ("product_key", "dim_product"),
+               ("sales_associate_key", "dim_sales_associate"))
+    report = report.unionByName(
+        Q.foreign_keys_report(fact, "fact_sale", [(column, build[parent]) for column, parent in parents])
+    )
     Q.require_clean(report)
     W.publish(spark, {"fact_sale": f"{run_dir}/merge/fact_sale"}, database="salesmart_incremental")
     return W.published(spark, "fact_sale", database="salesmart_incremental")

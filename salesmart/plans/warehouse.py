@@ -289,9 +289,10 @@ def quality_report(build: Build, skip_checked: bool = False) -> DataFrame:
         parts.append(Q.primary_key_report(build["fact_sale"], "fact_sale", ["date_key", "product_key", "sales_associate_key"],
                                           nullable=("sales_associate_key",))
                      .withColumn("rule", F.concat(F.lit("grain_"), F.col("rule"))))
-        for column, parent in (("date_key", "dim_date"), ("product_key", "dim_product"),
-                               ("sales_associate_key", "dim_sales_associate")):
-            parts.append(Q.foreign_key_report(build["fact_sale"], "fact_sale", build[parent], column))
+        parents = (("date_key", "dim_date"), ("product_key", "dim_product"),
+                   ("sales_associate_key", "dim_sales_associate"))
+        parts.append(Q.foreign_keys_report(build["fact_sale"], "fact_sale",
+                                           [(column, build[parent]) for column, parent in parents]))
     return _union(parts)
 
 

@@ -243,3 +243,19 @@ def test_order_channels_add_up_to_the_fact(spark, data_root, dataset):
     assert per_year(split) == per_year(months)
     flags = [r.online_order_flag for r in split.select("online_order_flag").collect()]
     assert len(flags) == len(split.select("year", "online_order_flag").distinct().collect())
+
+
+def test_foreign_keys_in_one_pass_match_one_check_per_key(spark):
+    child = spark.createDataFrame(
+        [(1, 10), (2, None), (3, 30), (None, 10), (9, 99), (9, 10)], "a int, b int"
+    )
+    parent_a = spark.createDataFrame([(1,), (2,), (3,), (3,)], "a int")
+    parent_b = spark.createDataFrame([(10,), (20,)], "b int")
+    one_pass = {
+        r.column_name: r.violations
+        for r in Q.foreign_keys_report(child, "t", [("a", parent_a), ("b", parent_b)]).collect()
+    }
+    single = {
+        c: Q.foreign_key_report(child, "t", p, c).collect()[0].violations for c, p in (("a", parent_a), ("b", parent_b))
+    }
+    assert one_pass == single == {"a": 2, "b": 2}
