@@ -27,7 +27,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: list[bytes] | list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
