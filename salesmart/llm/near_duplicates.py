@@ -1,13 +1,13 @@
 """Near duplicates of texts by the Jaccard similarity of their word shingles, and the groups they form.
 
 1. Every text gets SetSketch registers. Texts with equal shingle sets become one node.
-2. Bands of registers that agree make two nodes a candidate pair. In large buckets nodes are compared within random
-   parts, other parts for each band; step 4 makes up for what that leaves out.
-3. Each node's likeliest partner is tried first. What that doesn't connect is tried next. A pair must be likely
-   similar by its registers and is then confirmed on the full shingle sets.
-4. In large buckets that still hold several groups, all pairs across groups are tried.
+2. Bands of registers that agree put nodes into a bucket. In two rounds each node is compared with one node that many
+   of its buckets share, which joins most of what is alike.
+3. In buckets that still hold several groups, all pairs across groups are compared, in blocks of nodes that travel
+   together; only links leave a block.
 
-A pair within a group that is already connected cannot change the groups, so it is never compared.
+A pair must be likely similar by its registers and is then confirmed on the full shingle sets. A pair within a group
+that is already connected cannot change the groups, so it is never compared.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from salesmart.operators.storage import materialize, new_run_dir
 #: Registers in a band (two bytes each). Two texts at a similarity of 0.8 agree in none of the 32 bands once in 20 million times.
 BAND = 4
 
-#: Nodes of a bucket that are all compared with each other.
-PART = 64
+#: Nodes that are compared with as many others in one go.
+BLOCK = 64
 
 #: Pairs whose estimate is lower by this much than the similarity asked for are not compared: over five standard deviations.
 MARGIN = 0.2
@@ -55,56 +56,100 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
-def candidate_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``n``, the bucket's number of nodes, for buckets of two nodes or more."""
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` for buckets of two nodes or more."""
     band = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)))
     rows = nodes.select("node", band.alias("band"), "registers").select(
         "node", F.xxhash64("band", F.substring("registers", F.col("band") * (2 * BAND) + 1, F.lit(2 * BAND))).alias("bucket"))
-    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def pairs_within_parts(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share a bucket and its part, with ``shared``, how often they do."""
-    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("n") / PART))
-    pairs = F.flatten(F.transform("nodes", lambda x, i: F.transform(F.slice("nodes", i + 2, F.size("nodes")), lambda y: F.struct(x.alias("a"), y.alias("b")))))
-    return (
-        buckets.groupBy("bucket", part.alias("part")).agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-        .select(F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b").agg(F.count("*").alias("shared"))
-    )
+def with_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Adds ``component``: the node's group, or the node itself if it has none yet."""
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")) if groups else rows.withColumn("component", F.col("node"))
 
 
-def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose registers and sizes make ``similarity`` possible."""
-    side = lambda end: nodes.select(F.col("node").alias(end), F.col("registers").alias(f"registers_{end}"), F.col("n_shingles").alias(f"n_{end}"))
+def one_partner_each(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs ``a`` < ``b``: every node with the leader, of another group, that it shares most buckets with.
+
+    A bucket's leader is the node with the least hash, so the buckets of like texts mostly have the same one.
+    """
+    placed = with_groups(buckets, groups)
+    leaders = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("hash"), "node", "component")).alias("leader"))
+    shared = placed.join(leaders, "bucket").where(F.col("component") != F.col("leader.component")).groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+    best = shared.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
+    return best.select(F.least("node", "best.leader").alias("a"), F.greatest("node", "best.leader").alias("b")).distinct()
+
+
+def likely_alike(one: list[np.ndarray], two: list[np.ndarray], pairs: np.ndarray, percent: int) -> np.ndarray:
+    """The rows of ``pairs`` (positions in two lists of shingle sets) whose sizes and registers make a link possible."""
+    n, m = (np.array([len(s) for s in side], float) for side in (one, two))
+    pairs = pairs[100 * np.minimum(n[pairs[:, 0]], m[pairs[:, 1]]) >= percent * np.maximum(n[pairs[:, 0]], m[pairs[:, 1]])]
+    x, y = (np.array([registers_of(s) for s in side]) for side in (one, two))
+    return np.concatenate([pairs[:0], *(
+        some[estimate_similarity(x[some[:, 0]], y[some[:, 1]], n[some[:, 0]], m[some[:, 1]]) >= percent / 100 - MARGIN] for some in np.array_split(pairs, len(pairs) // 1000 + 1) if len(some))])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
-            likely = [estimate_similarity(x[i : i + 1000], y[i : i + 1000], batch["n_a"].to_numpy()[i : i + 1000], batch["n_b"].to_numpy()[i : i + 1000]) for i in range(0, len(batch), 1000)]
-            yield batch.loc[np.concatenate([*likely, []]) >= similarity - MARGIN, ["a", "b"]]
 
-    rows = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6)
-    return rows.mapInPandas(run, "a long, b long")
+def are_linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
 
 
-def confirmed_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` of their union."""
+def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose texts are alike."""
     side = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep, last, one = [], None, None
-            for a, text, other in batch[["a", "text_a", "text_b"]].itertuples(index=False):
-                if a != last:
-                    last, one = a, shingle_set(text, size)
-                two = shingle_set(other, size)
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.loc[np.array(keep, bool), ["a", "b"]]
+            for start in range(0, len(batch), 256):
+                few = batch.iloc[start : start + 256]
+                sets = [[shingle_set(t, size) for t in few[c]] for c in ("text_a", "text_b")]
+                likely = likely_alike(*sets, np.arange(len(few)).repeat(2).reshape(-1, 2), percent)[:, 0]
+                yield few[["a", "b"]].iloc[[k for k in likely if are_linked(sets[0][k], sets[1][k], percent)]]
 
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(run, "a long, b long")
 
 
+def links_across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between nodes that share a bucket but not a group; enough of them to join the groups that belong together.
+
+    The nodes of a bucket with several groups meet under the name of its largest group. There those outside that
+    group are compared with all.
+    """
+    placed = with_groups(buckets, groups)
+    largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+    met = placed.join(largest.where("groups > 1"), "bucket").select(F.col("largest.component").alias("under"), "node", "component").distinct().withColumn("outside", F.col("component") != F.col("under"))
+    counts = met.groupBy("under", "outside").agg(F.count("*").alias("n"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
+    blocks = met.join(counts, ["under", "outside"]).select("under", "outside", "node", "component", block).join(texts, "node").groupBy("under", "outside", "block").agg(
+        F.collect_list(F.struct("node", "component", "text")).alias("members"))
+    # Pairs of blocks are matched by name before their texts join them, so that a large group is spread over many tasks.
+    names = met.join(counts, ["under", "outside"]).select("under", "outside", block).distinct()
+    side = lambda table, end: table.select("under", *[F.col(c).alias(f"{c}_{end}") for c in table.columns[1:]])
+    to_compare = (
+        side(names.where("outside"), "one").join(side(names, "two"), "under").where("not outside_two or block_one <= block_two")
+        .join(side(blocks, "one"), ["under", "outside_one", "block_one"]).join(side(blocks, "two"), ["under", "outside_two", "block_two"])
+        .select("members_one", "members_two")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                one, two = (batch.column(c)[k].as_py() for c in ("members_one", "members_two"))
+                sets = [[shingle_set(x["text"], size) for x in side] for side in (one, two)]
+                across = np.array([(i, j) for i, x in enumerate(one) for j, y in enumerate(two) if x["component"] != y["component"]], int).reshape(-1, 2)
+                group = {x["component"]: x["component"] for x in (*one, *two)}
+                found = []
+                for i, j in likely_alike(*sets, across, percent):
+                    new, old = group[one[i]["component"]], group[two[j]["component"]]
+                    if new != old and are_linked(sets[0][i], sets[1][j], percent):  # groups that have just been joined are one
+                        found.append(sorted((one[i]["node"], two[j]["node"])))
+                        group = {c: new if g == old else g for c, g in group.items()}
+                yield pa.RecordBatch.from_arrays([pa.array([pair[end] for pair in found], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+    return to_compare.mapInArrow(run, "a long, b long")
+
+
 def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -122,38 +167,16 @@ def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     known = sketched.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
     classes = save(known.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
     nodes = known.join(classes.withColumnRenamed("digest", "first"), (F.col("doc_id") == F.col("node")) & (F.col("digest") == F.col("first"))).select("node", "n_shingles", "registers")
-    buckets = save(candidate_buckets(nodes), "buckets")
-    paired = buckets.select("node").distinct()
-    nodes = save(nodes.join(paired, "node"), "nodes")
-    texts = save(docs.select(F.col("doc_id").alias("node"), "text").join(paired.hint("shuffle_hash"), "node"), "texts")
-    pairs = save(pairs_within_parts(buckets), "pairs")
-
-    def confirm(tried: DataFrame, name: str) -> DataFrame:
-        likely = save(likely_pairs(tried, nodes, percent / 100), f"{name}-likely")
-        return save(confirmed_pairs(likely, texts, shingle_words, percent), f"{name}-links")
-
-    def across(tried: DataFrame, groups: DataFrame) -> DataFrame:
-        """The pairs whose nodes are not yet in one group."""
-        side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}"))
-        group = lambda end: F.coalesce(f"in_{end}", end)
-        return tried.join(side("a"), "a", "left").join(side("b"), "b", "left").where(group("a") != group("b")).select("a", "b")
-
-    either = pairs.select("a", "b", "shared").union(pairs.select("b", "a", "shared"))
-    best = either.groupBy("a").agg(F.max(F.struct("shared", -F.col("b"))).alias("best")).select("a", (-F.col("best.col2")).alias("b"))
-    links = confirm(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "first")
-    groups = connected_components(links, f"{folder}/first-groups")
-    links = links.union(confirm(across(pairs, groups), "rest"))
-    groups = connected_components(links, f"{folder}/rest-groups")
-
-    large = buckets.where(F.col("n") > PART)
-    if large.limit(1).count():
-        placed = large.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        by_group = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        main = by_group.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-        outside = placed.join(main, "bucket").where(F.col("component") != F.col("main.component")).select("bucket", F.col("node").alias("x"), F.col("component").alias("of"))
-        left_out = outside.join(placed, "bucket").where(F.col("of") != F.col("component")).select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-        links = links.union(confirm(left_out.join(pairs, ["a", "b"], "left_anti"), "large"))
-        groups = connected_components(links, f"{folder}/large-groups")
+    buckets = save(shared_buckets(nodes), "buckets")
+    texts = save(docs.select(F.col("doc_id").alias("node"), "text").join(buckets.select("node").distinct().hint("shuffle_hash"), "node").dropDuplicates(["node"]), "texts")
+
+    groups = None
+    for turn in (1, 2):
+        found = save(linked_pairs(one_partner_each(buckets, groups, turn), texts, shingle_words, percent), f"links-{turn}")
+        links = links.union(found) if groups else found
+        groups = connected_components(links, f"{folder}/groups-{turn}")
+    links = links.union(save(links_across_groups(buckets, groups, texts, shingle_words, percent), "links-3"))
+    groups = connected_components(links, f"{folder}/groups-3")
 
     placed = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
