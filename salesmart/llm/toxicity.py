@@ -26,7 +26,7 @@ from salesmart.llm.words import in_fold
 MOST_LABELLED = 20_000
 
 #: Voters at most, and the fewest toxic texts that must have one.
-MOST_VOTERS = 600
+MOST_VOTERS = 400
 LEAST_TOXIC = 5
 
 #: Lengths of the word beginnings that may vote.
@@ -76,10 +76,10 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
     Starts from the given ``labels`` and returns to them with the weight of one strong voter, so that the two classes
     cannot change places. A voter's evidence is divided by its summed correlation with all voters.
     """
-    x = votes.astype(np.float64)
-    centred = x - x.mean(0)
-    spread = np.sqrt((centred**2).sum(0)) + 1e-9
-    shared = np.clip((centred / spread).T @ (centred / spread), 0, 1).sum(1).clip(1)
+    x = votes.astype(np.float32)
+    together = (x.T @ x).astype(float) / len(x) - np.outer(x.mean(0), x.mean(0))
+    spread = np.sqrt(np.diag(together).clip(1e-9))
+    shared = np.clip(together / np.outer(spread, spread), 0, 1).sum(1).clip(1)
     belief = np.where(labels > 0, 0.95, 0.05)
     for _ in range(rounds):
         prior = belief.mean()
@@ -98,9 +98,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.02, rounds: in
     ridge[-1] = 1e-3
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (p - y) + ridge * w)
+        step = np.linalg.solve(((x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x).astype(float) + np.diag(ridge), x.T @ (p - y) + ridge * w)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     return w
 
@@ -111,6 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Classi
     Without any text marked toxic, or any not marked so, nothing can be told apart and every score is the same.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    spark = docs.sparkSession
     share = min(1.0, most / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -129,24 +130,28 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Classi
     if not toxic or not other:
         found.unpersist()
         return Classifier({}, -2.0 if not toxic else 2.0, BEGINNINGS)
-    hits = F.sum(is_toxic)
-    ratio = F.log((hits + 0.5) / toxic) - F.log((F.count("*") - hits + 0.5) / other)
+    marks = F.sum(is_toxic)
+    ratio = F.log((marks + 0.5) / toxic) - F.log((F.count("*") - marks + 0.5) / other)
     voters = [
-        x.sign for x in found.where("sign != ''").groupBy("sign").agg(hits.alias("hits"), ratio.alias("ratio"))
+        x.sign for x in found.where("sign != ''").groupBy("sign").agg(marks.alias("hits"), ratio.alias("ratio"))
         .where((F.col("hits") >= LEAST_TOXIC) & (F.col("ratio") > 2)).orderBy(F.desc(F.col("ratio") * F.sqrt("hits")), "sign").limit(MOST_VOTERS).collect()
     ]
-    at = {sign: k for k, sign in enumerate(voters)}
-    rows = found.where(F.col("sign").isin([*voters, ""])).groupBy("doc_id", "toxic").agg(F.collect_list(F.struct("sign", "n")).alias("signs")).orderBy("doc_id").collect()
+    number = spark.createDataFrame(list(enumerate(voters)), "k int, sign string")
+    hits = found.join(F.broadcast(number), "sign").select("doc_id", "toxic", "k", F.least("n", F.lit(3)).alias("n")).toPandas()
     found.unpersist()
 
-    x = np.zeros((len(rows), len(voters) + 1))
+    # Texts without any voter are alike, so they follow as rows of zeros.
+    ids, at = np.unique(hits["doc_id"], return_inverse=True)
+    marked = np.zeros(totals[1], np.int8)
+    marked[at] = hits["toxic"]
+    marked[len(ids) : len(ids) + toxic - int((marked[: len(ids)] > 0).sum())] = 1
+    x = np.zeros((len(marked), len(voters) + 1), np.float32)
     x[:, -1] = 1
-    for i, row in enumerate(rows):
-        for sign, n in row.signs:
-            if sign:
-                x[i, at[sign]] = min(n, 3)
-    weights = fit_logistic(x, fit_label_model(x[:, :-1] > 0, np.array([row.toxic for row in rows])))
-    return Classifier(dict(zip(voters, map(float, weights))), float(weights[-1]), BEGINNINGS)
+    x[at, hits["k"]] = hits["n"]
+    weights = fit_logistic(x, fit_label_model(x[:, :-1] > 0, marked))
+    # Calibrated on the labels themselves, so that scores are shares of texts marked toxic.
+    slope, shift = fit_logistic(np.stack([x @ weights, np.ones(len(x))], 1), marked > 0, penalty=0.01)
+    return Classifier(dict(zip(voters, map(float, slope * weights))), float(slope * weights[-1] + shift), BEGINNINGS)
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier, text: str = "text", score: str = "score") -> DataFrame:
