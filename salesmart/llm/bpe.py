@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.llm.words import in_small_batches
+
 #: Splits a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -65,7 +67,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
 
     Strings that look like special tokens are ordinary text. A column named like ``ids`` is replaced.
     """
-    docs, ranks = docs.drop(ids), docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    docs, ranks = in_small_batches(docs).drop(ids), docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks.value)
@@ -84,7 +86,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", out: str =
 
     Bytes and not text, as a cut sequence of ids may end within a character. A column named like ``out`` is replaced.
     """
-    docs, ranks = docs.drop(out), docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    docs, ranks = in_small_batches(docs).drop(out), docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks.value)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.words import shingle_hashes, word_hashes
+from salesmart.llm.words import in_small_batches, shingle_hashes, word_hashes
 
 #: Fingerprints of passages with a similarity of 0.8 differ in about 10 of 64 bits, in more than this once in 2000 times.
 RADIUS = 19
@@ -189,7 +189,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, si
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect() if passes > 1 else items.collect()
         found.append(Items([tuple(row) for row in rows], shingle_words, similarity).column()(F.col("text")))
-    return docs.drop("leaks").withColumn("leaks", F.concat(*found) if found else F.expr("array()").cast(HITS))
+    return in_small_batches(docs).drop("leaks").withColumn("leaks", F.concat(*found) if found else F.expr("array()").cast(HITS))
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

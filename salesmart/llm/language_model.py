@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.log_bilinear import train
-from salesmart.llm.words import in_fold, words_of
+from salesmart.llm.words import in_fold, in_small_batches, words_of
 from salesmart.operators.storage import materialize, new_run_dir
 
 #: Classes: the end mark, frequent words, and endings of two bytes (the last class has all other endings).
@@ -95,7 +95,7 @@ def score_texts(docs: DataFrame, is_training: Column, key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language-model")
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(is_training, F.lit(False)).alias("trains"))
+    docs = in_small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(is_training, F.lit(False)).alias("trains"))
     training = docs.where("trains")
     words = materialize(count_words(training), f"{folder}/words")
     ends = training.count()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.set_sketch import REGISTERS, estimate_similarity, registers_of
-from salesmart.llm.words import shingle_hashes, word_hashes, words_of
+from salesmart.llm.words import in_small_batches, shingle_hashes, word_hashes, words_of
 from salesmart.operators.storage import materialize, new_run_dir
 
 #: Registers in a band (two bytes each). Two texts at a similarity of 0.8 agree in none of the 32 bands once in 20 million times.
@@ -53,7 +53,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 "registers": [registers_of(s).tobytes() if len(s) else None for s in sets],
             })
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, digest binary, registers binary")
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     classes = save(known.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
     nodes = known.join(classes.withColumnRenamed("digest", "first"), (F.col("doc_id") == F.col("node")) & (F.col("digest") == F.col("first"))).select("node", "n_shingles", "registers")
     buckets = save(shared_buckets(nodes), "buckets")
-    texts = save(docs.select(F.col("doc_id").alias("node"), "text").join(buckets.select("node").distinct().hint("shuffle_hash"), "node").dropDuplicates(["node"]), "texts")
+    texts = save(docs.select(F.col("doc_id").alias("node"), "text").join(buckets.select("node").distinct().hint("shuffle_hash"), "node"), "texts")
 
     groups = None
     for turn in (1, 2):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.boosted_trees import BoostedTrees, fit_boosted_trees
+from salesmart.llm.words import in_small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -193,13 +194,13 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pd.Series([without_spans(t, find_personal_data(t, trees, thresholds)) for t in batch], batch.index, object)
 
     redacted.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    out = docs.withColumn(text, F.pandas_udf(redacted, T.StringType())(text))
+    out = in_small_batches(docs).withColumn(text, F.pandas_udf(redacted, T.StringType())(text))
     return out.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of what the base patterns found, and all spans."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", personal_data("text").alias("found"))
+    docs = in_small_batches(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("doc_id", personal_data("text").alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda x: x.is_base & (x.kind == kind))).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))), ",")
     return docs.select("doc_id", *map(count, KINDS), F.sha2(joined(F.filter("found", lambda x: x.is_base)), 256).alias("base_sha256"), joined("found").alias("spans"))

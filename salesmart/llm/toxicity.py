@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.words import in_fold
+from salesmart.llm.words import in_fold, in_small_batches
 
 #: Labelled texts that the voters and the classifier are fitted on, at most: a sample by hash of the id.
 MOST_LABELLED = 20_000
@@ -123,7 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Classi
                 out = [(i, toxic, sign, n) for i, text, toxic in few.itertuples(index=False) for sign, n in [*signs_of(text).items(), ("", 1)]]  # "" counts the texts
                 yield pd.DataFrame(out, columns=["doc_id", "toxic", "sign", "n"])
 
-    found = texts.mapInPandas(signs, "doc_id long, toxic int, sign string, n int").persist()
+    found = in_small_batches(texts).mapInPandas(signs, "doc_id long, toxic int, sign string, n int").persist()
     is_toxic = (F.col("toxic") > 0).cast("long")
     totals = found.where("sign = ''").agg(F.coalesce(F.sum(is_toxic), F.lit(0)), F.count("*")).first()
     toxic, other = totals[0], totals[1] - totals[0]
@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text: str = "text",
             yield pd.Series([classifier.score(t) for t in batch], batch.index, "float64")
 
     scored.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.withColumn(score, F.pandas_udf(scored, T.DoubleType())(F.col(text)))
+    return in_small_batches(docs).withColumn(score, F.pandas_udf(scored, T.DoubleType())(F.col(text)))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that go to a Python worker at once. Texts can be long, and a worker holds a few copies of a batch.
+TEXTS_IN_A_BATCH = 500
+
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -46,3 +49,11 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id's decimal text falls into ``fold``; a missing id counts as the text ``null``."""
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("null"))), F.lit(folds)) == fold
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after limiting the session's Arrow batches to a number of rows that is safe for texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(setting)) <= TEXTS_IN_A_BATCH:
+        docs.sparkSession.conf.set(setting, TEXTS_IN_A_BATCH)
+    return docs
