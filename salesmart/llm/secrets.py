@@ -66,11 +66,11 @@ def scan_versions(
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == rules_version)
     unseen = addresses.groupBy("blob").agg(F.min("path").alias("first_path")).join(known.select("blob"), "blob", "left_anti")
-    # The content is read at one of its paths. The path in the key deals the copies of a frequent content to different tasks.
+    # A content is read at one of its paths; a row delivered twice is read twice and noted once. The path in the key deals the copies of a frequent content to different tasks.
     to_scan = contents.join(
         unseen.withColumnRenamed("blob", "unseen").hint("shuffle_hash"), F.col("path").eqNullSafe(F.col("first_path")) & (F.col("blob") == F.col("unseen")))
     found = F.sort_array(F.flatten(F.array(*[spans(F.col("content"), k, *rule) for k, rule in enumerate(rules)])))
-    to_scan.select("blob", F.lit(rules_version).alias("rules"), found.alias("findings")).write.mode("append").parquet(ledger)
+    to_scan.select("blob", F.lit(rules_version).alias("rules"), found.alias("findings")).dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
 
     known = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == rules_version) & (F.size("findings") > 0))
     nothing = F.expr("array()").cast(FINDINGS)
