@@ -153,7 +153,7 @@ def line_profit(line_total: Column | str, qty: Column | str, standard_cost: Colu
 
 def fits_integer(text: Column) -> Column:
     """Text is an optionally signed integer that fits a bigint."""
-    return text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("bigint").isNotNull()
+    return text.rlike(r"^[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull()
 
 
 def fits_rating(text: Column) -> Column:
@@ -161,7 +161,7 @@ def fits_rating(text: Column) -> Column:
     exact = text.try_cast("decimal(38,18)")
     narrowed = text.try_cast(RATING)
     return (
-        text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+        text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
         & narrowed.isNotNull()
         & exact.isNotNull()
         & (exact == narrowed.cast("decimal(38,18)"))

@@ -32,7 +32,7 @@ from salesmart.plans.dimensions import (
     product_values,
     rating_stats,
 )
-from salesmart.plans.facts import LOADED, resolve_lines
+from salesmart.plans.facts import loadable_lines, resolve_lines
 from salesmart.sources import rating_files as RF
 from salesmart.sources.staging import dated_ratings, staged_ratings
 from salesmart.sources.tables import Sources, distinct_rows
@@ -47,9 +47,9 @@ def _sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources.from_dir(spark, data_dir)
 
 
-def _dims(spark: SparkSession, data_dir: str, gate: bool = True) -> tuple[Sources, W.Build]:
+def _dims(spark: SparkSession, data_dir: str, gate: bool = True, ratings: bool = True) -> tuple[Sources, W.Build]:
     src = _sources(spark, data_dir)
-    return src, W.build_dimensions(spark, src, PARAMS, gate=gate)
+    return src, W.build_dimensions(spark, src, PARAMS, gate=gate, ratings=ratings)
 
 
 def _full(spark: SparkSession, data_dir: str, keep_unassigned: bool = False, gate: bool = True):
@@ -263,8 +263,8 @@ def scd2_apply_sales_associate(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analyses
 
 
-def _analysis(spark: SparkSession, data_dir: str):
-    src, build = _dims(spark, data_dir)
+def _analysis(spark: SparkSession, data_dir: str, ratings: bool = False):
+    src, build = _dims(spark, data_dir, ratings=ratings)
     return build, W.fact_rows(build, src)
 
 
@@ -304,12 +304,13 @@ def sales_by_associate_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+    b, fact = _analysis(spark, data_dir, ratings=True)
     return A.product_profitability(fact, b["dim_product"])
 
 
 def top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     b, fact = _analysis(spark, data_dir)
+    fact = materialize(fact, f"{b.run_dir}/fact_rows")  # read for the tenth value and again for the products
     return A.top_products_by_profit(fact, b["dim_product"], 10)
 
 
@@ -324,13 +325,16 @@ def fiscal_year_style_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reseller_vs_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact sales per calendar year split into online orders and orders placed through sales people."""
-    src, b = _dims(spark, data_dir)
+    """Sales per calendar year split into online orders and orders placed through sales people.
+
+    Counts every line that could be loaded with or without a sales associate, as online orders seldom have one.
+    """
+    src, b = _dims(spark, data_dir, ratings=False)
     lines = resolve_lines(
         src, b["dim_date"], b["dim_product"], b["dim_sales_associate"],
         order_columns=("order_date", "online_order_flag"),
     )
-    return A.sales_by_order_channel(lines.where(F.col("reason") == LOADED))
+    return A.sales_by_order_channel(loadable_lines(lines, keep_unassigned=True))
 
 
 def _associates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,17 +397,19 @@ def orders_without_sales_person(spark: SparkSession, data_dir: str) -> DataFrame
     return R.orders_without_sales_person(_sources(spark, data_dir))
 
 
-def _resolved_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    src, b = _dims(spark, data_dir)
-    return resolve_lines(src, b["dim_date"], b["dim_product"], b["dim_sales_associate"], all_lines=True)
+def _resolved_all(spark: SparkSession, data_dir: str, allow_conflicts: bool = False) -> DataFrame:
+    src, b = _dims(spark, data_dir, ratings=False)
+    return resolve_lines(
+        src, b["dim_date"], b["dim_product"], b["dim_sales_associate"], all_lines=True, allow_conflicts=allow_conflicts
+    )
 
 
 def unresolved_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.unresolved_order_lines(_resolved_all(spark, data_dir))
+    return R.unresolved_order_lines(_resolved_all(spark, data_dir, allow_conflicts=True))
 
 
 def fact_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fact_load_report(_resolved_all(spark, data_dir))
+    return R.fact_load_report(_resolved_all(spark, data_dir, allow_conflicts=True))
 
 
 def resolved_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

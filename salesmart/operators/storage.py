@@ -9,7 +9,6 @@ published tables untouched.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
         # gets its checkpoint directory through the context instead.
         root = sc.getCheckpointDir()
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
             root = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
@@ -52,11 +53,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -203,9 +203,10 @@ def products_in_margin_range(dim_product: DataFrame, lo, hi) -> DataFrame:
 def sales_by_order_channel(loaded_lines: DataFrame) -> DataFrame:
     """Orders, lines, quantity, gross discount and realised profit per order year and online flag.
 
-    ``loaded_lines`` are the order lines that reach the fact, carrying their
-    order's ``order_date`` and ``online_order_flag``, so the two channels of a
-    year add up to the fact's quantity and discount for that year.  Profit is
+    ``loaded_lines`` are the order lines that reach the fact that keeps lines
+    without an associate, carrying their order's ``order_date`` and
+    ``online_order_flag``, so the two channels of a year add up to that
+    fact's quantity and discount for the year.  Profit is
     the exact line profit summed per group and rounded to 4 places.  Lines
     aggregate partially before the shuffle; the order count distinct-aggregates
     on (year, flag, order id), spreading even a dominant channel over tasks.

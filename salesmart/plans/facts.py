@@ -5,9 +5,9 @@ Plan shape, chosen for large order volumes:
 * Orders are de-duplicated on ``sales_order_id`` and resolved to their date
   key and associate key against small, size-checked lookups (calendar,
   sales people, people, associate-years); these are map-side joins.
-* Lines are de-duplicated on ``sales_order_detail_id`` (partial aggregate
-  first, so repeated deliveries shrink before the shuffle) and joined with the
-  resolved orders on ``sales_order_id``: the one large-to-large join.
+* Lines are dealt out by ``sales_order_id`` once. Copies of a line name the same
+  order, so that one shuffle serves both dropping them and the join with the
+  resolved orders, the one large-to-large join.
 * Products are resolved through one lookup that joins the two small product
   tables first (source id -> product number -> product key, with cost).
 * The roll-up to (date, product, associate) aggregates partially before its
@@ -36,8 +36,8 @@ class LookupConflict(ValueError):
     """An associate name and year match more than one associate row."""
 
 
-def associate_lookup(dim_sales_associate: DataFrame) -> DataFrame:
-    """(name keys, year) -> associate key, from the dimension's current rows."""
+def associate_names(dim_sales_associate: DataFrame) -> DataFrame:
+    """Name keys, year and key of the dimension's current rows."""
     d = dim_sales_associate
     if "current_status" in d.columns:
         d = d.where(F.col("current_status") == X.CURRENT)
@@ -49,11 +49,25 @@ def associate_lookup(dim_sales_associate: DataFrame) -> DataFrame:
     )
 
 
+NAME_AND_YEAR = ["last_name_key", "first_name_key", "sales_year"]
+
+
+def associate_lookup(dim_sales_associate: DataFrame) -> DataFrame:
+    """(name keys, year) -> associate key; the lowest where several rows match, so that no line is counted twice."""
+    return associate_names(dim_sales_associate).groupBy(*NAME_AND_YEAR).agg(F.min("sales_associate_key").alias("sales_associate_key"))
+
+
+def refuse_conflicts(dim_sales_associate: DataFrame) -> None:
+    found = lookup_conflicts(dim_sales_associate).limit(5).collect()
+    if found:
+        raise LookupConflict(f"associate names and years match several associate rows: {found}")
+
+
 def lookup_conflicts(dim_sales_associate: DataFrame) -> DataFrame:
     """Name keys and years matching two or more associate rows."""
     return (
-        associate_lookup(dim_sales_associate)
-        .groupBy("last_name_key", "first_name_key", "sales_year")
+        associate_names(dim_sales_associate)
+        .groupBy(*NAME_AND_YEAR)
         .agg(F.count(F.lit(1)).alias("associate_rows"))
         .where(F.col("associate_rows") > 1)
     )
@@ -78,7 +92,7 @@ def resolved_orders(
     )
     o = lookup_join(o, people, "sales_person_id", "left")
     o = o.withColumn("sales_year", F.year("order_date"))
-    o = lookup_join(o, associate_lookup(dim_sales_associate), ["last_name_key", "first_name_key", "sales_year"], "left")
+    o = lookup_join(o, associate_lookup(dim_sales_associate), NAME_AND_YEAR, "left")
     return o.select(
         "sales_order_id",
         "order_date",
@@ -107,6 +121,7 @@ def resolve_lines(
     dim_sales_associate: DataFrame,
     all_lines: bool = False,
     order_columns: tuple = (),
+    allow_conflicts: bool = False,
 ) -> DataFrame:
     """Distinct order lines with their three keys, line measures and the reason they (do not) load.
 
@@ -114,8 +129,14 @@ def resolve_lines(
     ``reason`` names the first failing rule; otherwise only lines whose order
     exists are kept, which lets the large join stay an inner join.  Header
     columns named in ``order_columns`` ride along through the same join.
+
+    Raises ``LookupConflict`` if a name and year match several associates;
+    ``allow_conflicts`` is for counts of lines, which don't depend on which one it is.
     """
-    lines = distinct_rows(sources.sales_order_detail, "sales_order_detail", LINE_COLUMNS)
+    if not allow_conflicts:
+        refuse_conflicts(dim_sales_associate)
+    details = sources.sales_order_detail.select("sales_order_detail_id", *LINE_COLUMNS).repartition("sales_order_id")
+    lines = details.dropDuplicates(["sales_order_id", "sales_order_detail_id"])
     orders = resolved_orders(sources, dim_date, dim_sales_associate, order_columns).withColumn("_order", F.lit(True))
     joined = lines.join(orders, "sales_order_id", "left" if all_lines else "inner")
     joined = lookup_join(joined, product_lookup(sources, dim_product), "product_id", "left")

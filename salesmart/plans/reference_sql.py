@@ -429,7 +429,8 @@ SELECT CAST(year(h.order_date) AS INTEGER) AS year, h.online_order_flag,
        CAST(sum(lk.order_qty) AS BIGINT) AS order_qty,
        CAST(sum(round(lk.unit_price * lk.unit_price_discount, 4) * lk.order_qty) AS DECIMAL(38,4)) AS gross_discount,
        CAST(round(sum(lk.line_total - lk.order_qty * lk.standard_cost), 4) AS DECIMAL(38,4)) AS profit_margin
-FROM line_keys lk JOIN h USING (sales_order_id)
+FROM (SELECT d.*, p.standard_cost FROM d JOIN p USING (product_id)) lk JOIN h USING (sales_order_id)
+JOIN dim_date dd ON dd.date = h.order_date
 GROUP BY 1, 2"""
 
 PRODUCT_RATING_TREND_SQL = _with(*_BASE) + """

@@ -28,7 +28,7 @@ def rating_file_report(sources: Sources) -> DataFrame:
     js = RF.json_file_verdicts(sources.rating_json_files).withColumn("kind", F.lit("json"))
     files = csv.unionByName(js)
     parts = F.regexp_extract("file_name", r"([0-9]{4})/([0-9]{2})/([0-9]{2})", 0)
-    survey = F.to_date(F.regexp_replace(parts, "/", "-"))
+    survey = F.try_to_date(F.regexp_replace(parts, "/", "-"))  # null for a name without a date
     return files.select(
         "file_name", "kind", F.col("deliveries").cast("bigint").alias("deliveries"), "accepted",
         F.col("ratings").cast("bigint").alias("ratings"),

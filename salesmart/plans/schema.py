@@ -98,11 +98,14 @@ TABLES = [STG_PRODUCT_RATING, DIM_DATE, DIM_PRODUCT, DIM_SALES_ASSOCIATE, FACT_S
 BY_NAME = {t.name: t for t in TABLES}
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the spec's columns in order, converted to the declared types, with descriptions attached."""
+def conform(df: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
+    """Select the spec's columns in order, converted to the declared types, with descriptions attached.
+
+    A value that doesn't fit its type stops the job, or becomes null if not ``strict``.
+    """
     cols = []
     for name, dtype, _ in spec.columns:
-        c = F.col(name).cast(dtype)
+        c = F.col(name).cast(dtype) if strict else F.col(name).try_cast(dtype)
         if name in spec.comments:
             c = c.alias(name, metadata={"comment": spec.comments[name]})
         else:

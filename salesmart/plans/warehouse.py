@@ -30,11 +30,9 @@ from salesmart.plans.dimensions import (
     product_dimension_rows,
 )
 from salesmart.plans.facts import (
-    LookupConflict,
     fact_order,
     fact_rollup,
     loadable_lines,
-    lookup_conflicts,
     resolve_lines,
 )
 from salesmart.sources.staging import staged_ratings
@@ -114,9 +112,9 @@ class Build:
         return self.tables[name]
 
 
-def _write(build: Build, name: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def _write(build: Build, name: str, df: DataFrame, cluster_by: str | None = None, strict: bool = True) -> DataFrame:
     path = f"{build.run_dir}/{name}"
-    out = S.conform(df, S.BY_NAME[name]) if name in S.BY_NAME else df
+    out = S.conform(df, S.BY_NAME[name], strict) if name in S.BY_NAME else df
     if cluster_by is not None:
         out = out.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
     table = materialize(out, path)
@@ -180,10 +178,6 @@ def build_dim_sales_associate_table(build: Build, sources: Sources, params: Load
 
 
 def keyed_fact(build: Build, sources: Sources, keep_unassigned: bool = False, name: str = "fact_sale") -> DataFrame:
-    conflicts = lookup_conflicts(build["dim_sales_associate"])
-    found = conflicts.limit(5).collect()
-    if found:
-        raise LookupConflict(f"associate names and years match several associate rows: {found}")
     resolved = resolve_lines(sources, build["dim_date"], build["dim_product"], build["dim_sales_associate"])
     rolled = fact_rollup(loadable_lines(resolved, keep_unassigned))
     return assign_consecutive_keys(rolled, fact_order(keep_unassigned), "sale_id", f"{build.run_dir}/_keys/{name}")
@@ -194,16 +188,22 @@ def build_fact_table(build: Build, sources: Sources, keep_unassigned: bool = Fal
     build.wide["fact_sale"] = keyed
     if gate:
         gate_wide(build, "fact_sale")
-    return _write(build, "fact_sale", keyed)
+    return _write(build, "fact_sale", keyed, strict=gate)
 
 
 def build_dimensions(spark: SparkSession, sources: Sources, params: LoadParams = LoadParams(),
-                     run_dir: str | None = None, gate: bool = True) -> Build:
-    """Stage ratings and build the three dimensions into one run directory."""
+                     run_dir: str | None = None, gate: bool = True, ratings: bool = True) -> Build:
+    """Stage ratings and build the three dimensions into one run directory.
+
+    Without ``ratings`` no rating source is read and the average ratings mean nothing: enough for analyses of sales.
+    """
     build = Build(run_dir or new_run_dir(spark, "warehouse"))
-    staging = build_staging(build, sources)
-    if gate:
-        gate_wide(build, "stg_product_rating")
+    if ratings:
+        staging = build_staging(build, sources)
+        if gate:
+            gate_wide(build, "stg_product_rating")
+    else:
+        staging = spark.createDataFrame([], "product_id bigint, rating decimal(2,1)")
     build_dim_date_table(build, spark, params)
     build_dim_product_table(build, sources, staging, params, gate)
     build_dim_sales_associate_table(build, sources, params, gate)
@@ -216,9 +216,6 @@ def fact_rows(build: Build, sources: Sources, keep_unassigned: bool = False) ->
     Analyses that only aggregate fact rows read this directly and skip the
     key assignment and the write of the fact.
     """
-    conflicts = lookup_conflicts(build["dim_sales_associate"]).limit(5).collect()
-    if conflicts:
-        raise LookupConflict(f"associate names and years match several associate rows: {conflicts}")
     resolved = resolve_lines(sources, build["dim_date"], build["dim_product"], build["dim_sales_associate"])
     rolled = fact_rollup(loadable_lines(resolved, keep_unassigned))
     return rolled.select(

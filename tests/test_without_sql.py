@@ -232,7 +232,8 @@ def test_created_tables_are_empty_and_typed(spark, data_root):
 def test_order_channels_add_up_to_the_fact(spark, data_root, dataset):
     data_dir = _dir(data_root, dataset)
     split = jobs.reseller_vs_online_sales(spark, data_dir)
-    months = jobs.sales_by_calendar_month(spark, data_dir)
+    fact = jobs.load_fact_sale_with_unassigned(spark, data_dir)
+    dated = fact.join(spark.table("salesmart_unassigned.dim_date").select("date_key", "year"), "date_key")
 
     def per_year(df):
         agg = df.groupBy(F.col("year").cast("int").alias("year")).agg(
@@ -240,7 +241,7 @@ def test_order_channels_add_up_to_the_fact(spark, data_root, dataset):
         )
         return {r.year: (r.q, r.d) for r in agg.collect()}
 
-    assert per_year(split) == per_year(months)
+    assert per_year(split) == per_year(dated)
     flags = [r.online_order_flag for r in split.select("online_order_flag").collect()]
     assert len(flags) == len(split.select("year", "online_order_flag").distinct().collect())
 
