@@ -1,8 +1,8 @@
 """Near duplicates of texts by the Jaccard similarity of their word shingles, and the groups they form.
 
 1. Every text gets SetSketch registers. Texts with equal shingle sets become one node.
-2. Bands of registers that agree put nodes into a bucket. In two rounds each node is compared with one node that many
-   of its buckets share, which joins most of what is alike.
+2. Bands of registers that agree put nodes into a bucket. Each node is compared with one node that many of its
+   buckets share, which joins most of what is alike.
 3. In buckets that still hold several groups, all pairs across groups are compared, in blocks of nodes that travel
    together; only links leave a block.
 
@@ -64,19 +64,13 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def with_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Adds ``component``: the node's group, or the node itself if it has none yet."""
-    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")) if groups else rows.withColumn("component", F.col("node"))
-
-
-def one_partner_each(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs ``a`` < ``b``: every node with the leader, of another group, that it shares most buckets with.
+def one_partner_each(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b``: every node with the leader that it shares most buckets with.
 
     A bucket's leader is the node with the least hash, so the buckets of like texts mostly have the same one.
     """
-    placed = with_groups(buckets, groups)
-    leaders = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("hash"), "node", "component")).alias("leader"))
-    shared = placed.join(leaders, "bucket").where(F.col("component") != F.col("leader.component")).groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+    leaders = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("hash"), "node")).alias("leader"))
+    shared = buckets.join(leaders, "bucket").where(F.col("node") != F.col("leader.node")).groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
     best = shared.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
     return best.select(F.least("node", "best.leader").alias("a"), F.greatest("node", "best.leader").alias("b")).distinct()
 
@@ -116,7 +110,7 @@ def links_across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame,
     The nodes of a bucket with several groups meet under the name of its largest group. There those outside that
     group are compared with all.
     """
-    placed = with_groups(buckets, groups)
+    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
     met = placed.join(largest.where("groups > 1"), "bucket").select(F.col("largest.component").alias("under"), "node", "component").distinct().withColumn("outside", F.col("component") != F.col("under"))
     counts = met.groupBy("under", "outside").agg(F.count("*").alias("n"))
@@ -170,13 +164,10 @@ def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     buckets = save(shared_buckets(nodes), "buckets")
     texts = save(docs.select(F.col("doc_id").alias("node"), "text").join(buckets.select("node").distinct().hint("shuffle_hash"), "node"), "texts")
 
-    groups = None
-    for turn in (1, 2):
-        found = save(linked_pairs(one_partner_each(buckets, groups, turn), texts, shingle_words, percent), f"links-{turn}")
-        links = links.union(found) if groups else found
-        groups = connected_components(links, f"{folder}/groups-{turn}")
-    links = links.union(save(links_across_groups(buckets, groups, texts, shingle_words, percent), "links-3"))
-    groups = connected_components(links, f"{folder}/groups-3")
+    links = save(linked_pairs(one_partner_each(buckets), texts, shingle_words, percent), "first-links")
+    groups = connected_components(links, f"{folder}/first-groups")
+    links = links.union(save(links_across_groups(buckets, groups, texts, shingle_words, percent), "more-links"))
+    groups = connected_components(links, f"{folder}/groups")
 
     placed = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
