@@ -3,8 +3,9 @@
 Every job takes a ``SparkSession`` and the directory holding the source
 extracts as ``{name}.parquet`` and returns a DataFrame.  Jobs that load or
 publish write into a fresh run directory below ``spark.checkpoint.dir`` and
-return the tables read back from storage.  Parameters are the standard load:
-calendar 2019-01-01 to 2024-12-31, load time 2025-01-01 00:00:00.
+return the tables read back from storage.  Jobs that depend on the calendar or
+the load time take them as ``params``; the standard load has the calendar
+2019-01-01 to 2024-12-31 and the load time 2025-01-01 00:00:00.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from salesmart.sources.staging import dated_ratings, staged_ratings
 from salesmart.sources.tables import Sources, distinct_rows
 
 PARAMS = LoadParams()
+#: Dimensions loaded alone are published here: their keys may differ from those that the published fact refers to.
+DIMENSIONS = "salesmart_dimensions"
 FIRST_LOAD_CUTOFF = dt.datetime(2024, 7, 1)
 SNAPSHOT_READ_AT = dt.datetime(2025, 5, 15)
 MARGIN_LO, MARGIN_HI = 20, 30
@@ -47,14 +50,14 @@ def _sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources.from_dir(spark, data_dir)
 
 
-def _dims(spark: SparkSession, data_dir: str, gate: bool = True, ratings: bool = True) -> tuple[Sources, W.Build]:
+def _dims(spark: SparkSession, data_dir: str, gate: bool = True, ratings: bool = True, params: LoadParams = PARAMS) -> tuple[Sources, W.Build]:
     src = _sources(spark, data_dir)
-    return src, W.build_dimensions(spark, src, PARAMS, gate=gate, ratings=ratings)
+    return src, W.build_dimensions(spark, src, params, gate=gate, ratings=ratings)
 
 
-def _full(spark: SparkSession, data_dir: str, keep_unassigned: bool = False, gate: bool = True):
+def _full(spark: SparkSession, data_dir: str, keep_unassigned: bool = False, gate: bool = True, params: LoadParams = PARAMS):
     src = _sources(spark, data_dir)
-    return src, W.build_warehouse(spark, src, PARAMS, keep_unassigned=keep_unassigned, gate=gate)
+    return src, W.build_warehouse(spark, src, params, keep_unassigned=keep_unassigned, gate=gate)
 
 
 # ---------------------------------------------------------------- loads
@@ -65,13 +68,9 @@ def stage_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "staging"))
     W.build_staging(build, src)
-    materialize(RF.rating_csv_rejects(src.rating_csv_files), f"{build.run_dir}/rating_csv_rejects")
-    materialize(
-        RF.rating_json_rejects(src.rating_json_files).select("file_name").distinct(),
-        f"{build.run_dir}/rating_json_rejected_files",
-    )
+    W.write_rejects(build, src)
     W.gate_wide(build, "stg_product_rating")
-    W.publish(spark, {"stg_product_rating": build.paths["stg_product_rating"]})
+    W.publish(spark, build.paths)
     return W.published(spark, "stg_product_rating")
 
 
@@ -94,51 +93,57 @@ def rating_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rejects, f"{new_run_dir(spark, 'rejects')}/rating_json_rejects")
 
 
-def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_date(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """The fiscal calendar for the load's date range, checked and published."""
     build = W.Build(new_run_dir(spark, "dim_date"))
-    W.build_dim_date_table(build, spark, PARAMS)
-    W.checked_publish(spark, build)
-    return W.published(spark, "dim_date")
+    W.build_dim_date_table(build, spark, params)
+    W.checked_publish(spark, build, database=DIMENSIONS)
+    return W.published(spark, "dim_date", database=DIMENSIONS)
 
 
-def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_product(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "dim_product"))
     staging = W.build_staging(build, src)
-    W.build_dim_product_table(build, src, staging, PARAMS)
-    W.checked_publish(spark, build, ["dim_product"])
-    return W.published(spark, "dim_product")
+    W.write_rejects(build, src)
+    W.build_dim_product_table(build, src, staging, params)
+    W.checked_publish(spark, build, database=DIMENSIONS)
+    return W.published(spark, "dim_product", database=DIMENSIONS)
 
 
-def load_dim_sales_associate(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_sales_associate(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "dim_sales_associate"))
-    W.build_dim_sales_associate_table(build, src, PARAMS)
-    W.checked_publish(spark, build)
-    return W.published(spark, "dim_sales_associate")
-
-
-def load_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, build = _full(spark, data_dir)
+    W.build_dim_sales_associate_table(build, src, params)
+    W.checked_publish(spark, build, database=DIMENSIONS)
+    return W.published(spark, "dim_sales_associate", database=DIMENSIONS)
+
+
+def load_fact_sale(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    """The sales fact with its dimensions; rejected ratings and the number of lines left out, by reason, lie beside it."""
+    src, build = _full(spark, data_dir, params=params)
+    W.write_rejects(build, src)
+    lines = resolve_lines(src, build["dim_date"], build["dim_product"], build["dim_sales_associate"], all_lines=True)
+    build.paths["fact_load_report"] = f"{build.run_dir}/fact_load_report"
+    materialize(R.fact_load_report(lines), build.paths["fact_load_report"])
     W.checked_publish(spark, build)
     return W.published(spark, "fact_sale")
 
 
-def load_fact_sale_with_unassigned(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_sale_with_unassigned(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """The fact keeping lines without a resolvable associate, under a null associate key."""
-    _, build = _full(spark, data_dir, keep_unassigned=True)
+    _, build = _full(spark, data_dir, keep_unassigned=True, params=params)
     W.checked_publish(spark, build, database="salesmart_unassigned")
     return W.published(spark, "fact_sale", database="salesmart_unassigned")
 
 
-def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, b = _full(spark, data_dir)
+def star_join(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    _, b = _full(spark, data_dir, params=params)
     return A.star_join(b["fact_sale"], b["dim_date"], b["dim_product"], b["dim_sales_associate"])
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    report, _location = W.refresh(spark, _sources(spark, data_dir), PARAMS)
+def warehouse_refresh(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    report, _location = W.refresh(spark, _sources(spark, data_dir), params)
     return report
 
 
@@ -149,19 +154,19 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, build = _full(spark, data_dir, gate=False)
+def check_primary_keys(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    _, build = _full(spark, data_dir, gate=False, params=params)
     return W.key_report(build)
 
 
-def check_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, build = _full(spark, data_dir, gate=False)
+def check_fact_foreign_keys(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    _, build = _full(spark, data_dir, gate=False, params=params)
     return W.foreign_key_report(build)
 
 
-def check_type_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_type_widths(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """Width violations of text and smallint columns, counted before narrowing."""
-    _, build = _full(spark, data_dir, gate=False)
+    _, build = _full(spark, data_dir, gate=False, params=params)
     parts = []
     for name in ("dim_product", "dim_sales_associate", "fact_sale"):
         spec = S.BY_NAME[name]
@@ -183,21 +188,21 @@ DIMENSION_RULES = [
 ]
 
 
-def check_dimension_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, build = _dims(spark, data_dir, gate=False)
+def check_dimension_rules(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    _, build = _dims(spark, data_dir, gate=False, params=params)
     parts = [W.check_wide(build, n) for n in ("dim_date", "dim_product", "dim_sales_associate")]
     report = W._union(parts)
     return report.where(F.col("rule").isin(*DIMENSION_RULES)).select("rule", "violations")
 
 
-def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, build = _full(spark, data_dir, gate=False)
+def warehouse_quality_report(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    _, build = _full(spark, data_dir, gate=False, params=params)
     return W.quality_report(build)
 
 
-def publish_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_column_comments(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """Publish the product dimension and read its column descriptions back from storage."""
-    published = load_dim_product(spark, data_dir)
+    published = load_dim_product(spark, data_dir, params=params)
     rows = [("dim_product", f.name, f.metadata["comment"]) for f in published.schema.fields if "comment" in f.metadata]
     return spark.createDataFrame(rows, "table_name string, column_name string, comment string")
 
@@ -205,11 +210,11 @@ def publish_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def _product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _product_history(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "product_history"))
     staging = W.build_staging(build, src)
-    base = W.keyed_dim_product(build, src, staging, PARAMS)
+    base = W.keyed_dim_product(build, src, staging, params)
     snapshot = distinct_rows(src.product_snapshot, "product_snapshot")
     incoming = product_values(snapshot, rating_stats(staging), F.col("snapshot_at"), by=("snapshot_at",))
     incoming = incoming.withColumnRenamed("snapshot_at", "effective_date")
@@ -228,21 +233,21 @@ def _product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.published(spark, "dim_product", database="salesmart_history")
 
 
-def scd2_apply_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _product_history(spark, data_dir)
+def scd2_apply_product(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return _product_history(spark, data_dir, params=params)
 
 
-def scd2_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.as_of(_product_history(spark, data_dir), SNAPSHOT_READ_AT)
+def scd2_product_as_of(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return H.as_of(_product_history(spark, data_dir, params=params), SNAPSHOT_READ_AT)
 
 
-def scd2_apply_sales_associate(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_apply_sales_associate(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """First load over orders modified before 2024-07-01, then a reload over all orders at 2025-01-01."""
     src = _sources(spark, data_dir)
     run = new_run_dir(spark, "associate_history")
     first = associate_dimension_rows(src.modified_before(X.ts_lit(FIRST_LOAD_CUTOFF)), FIRST_LOAD_CUTOFF)
     first = assign_consecutive_keys(first, ASSOCIATE_ORDER, "sales_associate_key", f"{run}/_keys/first")
-    reload = associate_dimension_rows(src, PARAMS.as_of)
+    reload = associate_dimension_rows(src, params.as_of)
     merged = H.apply_versions(
         first, reload,
         ["last_name_key", "first_name_key", "commission_pct", "sales_year"],
@@ -263,73 +268,73 @@ def scd2_apply_sales_associate(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analyses
 
 
-def _analysis(spark: SparkSession, data_dir: str, ratings: bool = False):
-    src, build = _dims(spark, data_dir, ratings=ratings)
+def _analysis(spark: SparkSession, data_dir: str, ratings: bool = False, params: LoadParams = PARAMS):
+    src, build = _dims(spark, data_dir, ratings=ratings, params=params)
     return build, W.fact_rows(build, src)
 
 
-def sales_by_fiscal_quarter_and_style(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def sales_by_fiscal_quarter_and_style(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.sales_by_fiscal_quarter_and_style(fact, b["dim_date"], b["dim_product"])
 
 
-def sales_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def sales_by_calendar_month(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.sales_by_calendar_month(fact, b["dim_date"])
 
 
-def sales_by_strategy_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def sales_by_strategy_cycle(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.sales_by_strategy_cycle(fact, b["dim_date"], b["dim_product"])
 
 
-def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def daily_sales(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.daily_sales(fact, b["dim_date"])
 
 
-def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def monthly_product_sales(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.monthly_product_sales(fact, b["dim_date"])
 
 
-def sales_by_associate_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def sales_by_associate_fiscal_year(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.sales_by_associate_fiscal_year(fact, b["dim_date"], b["dim_sales_associate"])
 
 
-def sales_by_associate_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def sales_by_associate_year(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.sales_by_associate_year(fact, b["dim_sales_associate"])
 
 
-def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir, ratings=True)
+def product_profitability(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, ratings=True, params=params)
     return A.product_profitability(fact, b["dim_product"])
 
 
-def top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def top_products_by_profit(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     fact = materialize(fact, f"{b.run_dir}/fact_rows")  # read for the tenth value and again for the products
     return A.top_products_by_profit(fact, b["dim_product"], 10)
 
 
-def products_never_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def products_never_sold(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.products_never_sold(fact, b["dim_product"])
 
 
-def fiscal_year_style_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, fact = _analysis(spark, data_dir)
+def fiscal_year_style_growth(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    b, fact = _analysis(spark, data_dir, params=params)
     return A.fiscal_year_style_growth(fact, b["dim_date"], b["dim_product"])
 
 
-def reseller_vs_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def reseller_vs_online_sales(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """Sales per calendar year split into online orders and orders placed through sales people.
 
     Counts every line that could be loaded with or without a sales associate, as online orders seldom have one.
     """
-    src, b = _dims(spark, data_dir, ratings=False)
+    src, b = _dims(spark, data_dir, ratings=False, params=params)
     lines = resolve_lines(
         src, b["dim_date"], b["dim_product"], b["dim_sales_associate"],
         order_columns=("order_date", "online_order_flag"),
@@ -337,10 +342,10 @@ def reseller_vs_online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.sales_by_order_channel(loadable_lines(lines, keep_unassigned=True))
 
 
-def _associates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _associates(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "dim_sales_associate"))
-    return W.build_dim_sales_associate_table(build, src, PARAMS)
+    return W.build_dim_sales_associate_table(build, src, params)
 
 
 def associate_commission_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,21 +354,21 @@ def associate_commission_by_year(spark: SparkSession, data_dir: str) -> DataFram
     return A.associate_commissions(associate_year_totals(src), associate_bonuses(src))
 
 
-def top_associates_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.top_associates_per_year(_associates(spark, data_dir), 3)
+def top_associates_per_year(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return A.top_associates_per_year(_associates(spark, data_dir, params=params), 3)
 
 
-def associate_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.associate_trend_counts(_associates(spark, data_dir))
+def associate_trend_counts(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return A.associate_trend_counts(_associates(spark, data_dir, params=params))
 
 
-def associate_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.associate_lookup_conflicts(_associates(spark, data_dir))
+def associate_lookup_conflicts(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return R.associate_lookup_conflicts(_associates(spark, data_dir, params=params))
 
 
-def products_in_margin_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_in_margin_range(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """Margin lookup on the published product dimension, stored ordered by margin."""
-    return A.products_in_margin_range(load_dim_product(spark, data_dir), MARGIN_LO, MARGIN_HI)
+    return A.products_in_margin_range(load_dim_product(spark, data_dir, params=params), MARGIN_LO, MARGIN_HI)
 
 
 # ---------------------------------------------------------------- reports
@@ -397,23 +402,23 @@ def orders_without_sales_person(spark: SparkSession, data_dir: str) -> DataFrame
     return R.orders_without_sales_person(_sources(spark, data_dir))
 
 
-def _resolved_all(spark: SparkSession, data_dir: str, allow_conflicts: bool = False) -> DataFrame:
-    src, b = _dims(spark, data_dir, ratings=False)
+def _resolved_all(spark: SparkSession, data_dir: str, allow_conflicts: bool = False, params: LoadParams = PARAMS) -> DataFrame:
+    src, b = _dims(spark, data_dir, ratings=False, params=params)
     return resolve_lines(
         src, b["dim_date"], b["dim_product"], b["dim_sales_associate"], all_lines=True, allow_conflicts=allow_conflicts
     )
 
 
-def unresolved_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.unresolved_order_lines(_resolved_all(spark, data_dir, allow_conflicts=True))
+def unresolved_order_lines(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return R.unresolved_order_lines(_resolved_all(spark, data_dir, allow_conflicts=True, params=params))
 
 
-def fact_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fact_load_report(_resolved_all(spark, data_dir, allow_conflicts=True))
+def fact_load_report(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return R.fact_load_report(_resolved_all(spark, data_dir, allow_conflicts=True, params=params))
 
 
-def resolved_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.resolved_order_lines(_resolved_all(spark, data_dir))
+def resolved_order_lines(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    return R.resolved_order_lines(_resolved_all(spark, data_dir, params=params))
 
 
 def merged_namesake_associates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,8 +457,8 @@ def product_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.product_snapshot_changes(_sources(spark, data_dir))
 
 
-def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_fact_merge(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """Fact loaded from rows modified before 2024-07-01, then merged with every later row."""
-    from salesmart.plans.incremental import merge_late_rows
+    from salesmart.plans.incremental import load_and_merge
 
-    return merge_late_rows(spark, _sources(spark, data_dir), FIRST_LOAD_CUTOFF, PARAMS)
+    return load_and_merge(spark, _sources(spark, data_dir), FIRST_LOAD_CUTOFF, params)

@@ -1,24 +1,27 @@
-"""Incremental merge of late order rows into the sales fact.
+"""Merge of late order rows into a loaded sales fact.
 
-The first load keeps, beside the published fact, a *state* table at the fact
-grain with exact sums (units, gross discount, unrounded profit and the number
-of lines), because rounded profits cannot be added up again exactly.  A later
-merge only re-resolves the orders touched after the first load (an order
-whose header or any line arrived or changed at or after the cutoff):
+A load keeps, beside the published fact, a *state* table at the fact grain
+with each row's ``sale_id`` and exact sums (units, gross discount, unrounded
+profit and the number of lines), because rounded profits cannot be added up
+again exactly.  A merge reads only the orders touched since (an order whose
+header or any line arrived or changed at or after the cutoff):
 
     new state = old state - old contribution of touched orders
                           + new contribution of touched orders
 
-grouped by the fact grain.  Rows whose line count drops to zero disappear.
-Date and product keys are stable between loads; associate keys are carried
-over through the associates' natural key (name keys and year) from the
-first dimension to the rebuilt one.  Rows that existed keep their
-``sale_id``; new rows get ids after the largest one.
+Only the state rows that these orders touch are added up again; the others
+are carried over without a shuffle of their own.  Rows whose line count drops
+to zero disappear, rows that existed keep their ``sale_id`` and new rows get
+ids after the largest one.  The calendar and the products are those of the
+load, so after a change of the product master the fact needs a full load.
+Late orders can add associates and so renumber their keys: the associate
+dimension is built anew, and the state's keys follow by name and year.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,17 @@ from salesmart.plans import warehouse as W
 from salesmart.plans.facts import FACT_KEYS, LOADED, resolve_lines
 from salesmart.sources.tables import Sources
 
-STATE_COLUMNS = ["order_qty", "gross_discount", "profit_exact", "lines"]
+#: Dimensions that late orders cannot change.
+KEPT = ("dim_date", "dim_product")
+SUMS = ["order_qty", "gross_discount", "profit_exact", "lines"]
+
+
+@dataclass
+class LoadedFact:
+    """The dimensions of a load and its state table."""
+
+    build: W.Build
+    state: DataFrame
 
 
 def _contributions(lines: DataFrame, sign: int = 1) -> DataFrame:
@@ -52,25 +65,21 @@ def _resolve(sources: Sources, build: W.Build) -> DataFrame:
     return resolve_lines(sources, build["dim_date"], build["dim_product"], build["dim_sales_associate"])
 
 
-def _publishable(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col("order_qty").alias("order_qty"),
-        F.col("gross_discount").cast(X.MONEY).alias("gross_discount"),
-        X.round_money("profit_exact").alias("profit_margin"),
-        *FACT_KEYS,
+def _fact(state: DataFrame) -> DataFrame:
+    rows = state.select(
+        "sale_id", "order_qty", F.col("gross_discount").cast(X.MONEY).alias("gross_discount"),
+        X.round_money("profit_exact").alias("profit_margin"), *FACT_KEYS,
     )
+    return S.conform(rows, S.FACT_SALE)
 
 
-def first_load(spark: SparkSession, sources: Sources, cutoff: dt.datetime, params: LoadParams, run_dir: str):
-    """Load the fact from rows modified before ``cutoff``; returns (build, state, fact)."""
-    early = sources.modified_before(X.ts_lit(cutoff))
-    build = W.build_dimensions(spark, early, params, f"{run_dir}/first")
-    state = materialize(_contributions(_resolve(early, build)), f"{run_dir}/first/fact_state")
-    fact = assign_consecutive_keys(
-        _publishable(state), [F.col(k) for k in FACT_KEYS], "sale_id", f"{run_dir}/first/_keys/fact"
+def first_load(spark: SparkSession, sources: Sources, params: LoadParams, run_dir: str) -> LoadedFact:
+    """Load the state from all order rows of ``sources``."""
+    build = W.build_dimensions(spark, sources, params, run_dir)
+    keyed = assign_consecutive_keys(
+        _contributions(_resolve(sources, build)), [F.col(k) for k in FACT_KEYS], "sale_id", f"{run_dir}/_keys/fact"
     )
-    fact = materialize(S.conform(fact, S.FACT_SALE), f"{run_dir}/first/fact_sale")
-    return build, state, fact
+    return LoadedFact(build, materialize(keyed, f"{run_dir}/fact_state"))
 
 
 def _touched_orders(sources: Sources, cutoff: dt.datetime) -> DataFrame:
@@ -97,59 +106,70 @@ def _associate_key_map(old_dim: DataFrame, new_dim: DataFrame) -> DataFrame:
     return natural(old_dim, "_old").join(natural(new_dim, "_new"), ["lk", "fk", "sales_year"]).select("_old", "_new")
 
 
-def _rekey(state: DataFrame, key_map: DataFrame) -> DataFrame:
-    mapped = lookup_join(state, key_map, state["sales_associate_key"] == key_map["_old"], "left")
-    return mapped.withColumn("sales_associate_key", F.col("_new").cast("int")).drop("_old", "_new")
-
-
-def merge_late_rows(
-    spark: SparkSession,
-    sources: Sources,
-    cutoff: dt.datetime,
-    params: LoadParams = LoadParams(),
-    run_dir: str | None = None,
-) -> DataFrame:
-    """First load before ``cutoff``, then merge everything that arrived later; returns the merged fact."""
-    run_dir = run_dir or new_run_dir(spark, "fact_merge")
-    first_build, first_state, first_fact = first_load(spark, sources, cutoff, params, run_dir)
-
-    build = W.build_dimensions(spark, sources, params, f"{run_dir}/merge")
-    touched = materialize(_touched_orders(sources, cutoff), f"{run_dir}/merge/touched_orders")
-    early = sources.modified_before(X.ts_lit(cutoff))
-    key_map = _associate_key_map(first_build["dim_sales_associate"], build["dim_sales_associate"])
-
-    old_part = _rekey(_contributions(_resolve(_restrict(early, touched), first_build), sign=-1), key_map)
-    new_part = _contributions(_resolve(_restrict(sources, touched), build))
-    carried = _rekey(first_state, key_map)
-    merged = (
-        carried.unionByName(old_part).unionByName(new_part)
-        .groupBy(*FACT_KEYS)
-        .agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS])
-        .where(F.col("lines") > 0)
+def _rekey(rows: DataFrame, key_map: DataFrame) -> DataFrame:
+    """``rows`` under the new associate keys; an associate-year that is gone keeps its old key, negated."""
+    mapped = lookup_join(rows, key_map, rows["sales_associate_key"] == key_map["_old"], "left")
+    return mapped.withColumn(
+        "sales_associate_key", F.coalesce("_new", -F.col("sales_associate_key")).cast("int")
+    ).drop("_old", "_new")
+
+
+def merge(
+    spark: SparkSession, loaded: LoadedFact, sources: Sources, cutoff: dt.datetime, params: LoadParams, run_dir: str
+) -> LoadedFact:
+    """The state after every order row of ``sources`` modified at or after ``cutoff``, the time of the load."""
+    old = loaded.build
+    build = W.Build(run_dir, tables={n: old[n] for n in KEPT}, paths={n: old.paths[n] for n in KEPT})
+    W.build_dim_sales_associate_table(build, sources, params)
+    key_map = _associate_key_map(old["dim_sales_associate"], build["dim_sales_associate"])
+
+    touched = materialize(_touched_orders(sources, cutoff), f"{run_dir}/touched_orders")
+    before = _restrict(sources.modified_before(X.ts_lit(cutoff)), touched)
+    change = materialize(
+        _rekey(_contributions(_resolve(before, old), sign=-1), key_map)
+        .unionByName(_contributions(_resolve(_restrict(sources, touched), build))),
+        f"{run_dir}/changes",
     )
-    state = materialize(merged, f"{run_dir}/merge/fact_state")
-
-    old_ids = _rekey(first_fact.select("sale_id", *FACT_KEYS), key_map)
-    rows = _publishable(state)
-    with_ids = rows.join(old_ids, FACT_KEYS, "left")
-    kept = with_ids.where(F.col("sale_id").isNotNull())
-    largest = first_fact.agg(F.max("sale_id")).first()[0] or 0
+    changed_keys = materialize(change.select(*FACT_KEYS).distinct(), f"{run_dir}/changed_keys")
+
+    carried = _rekey(loaded.state, key_map)
+    affected = lookup_join(carried, changed_keys, FACT_KEYS, "left_semi").unionByName(change, allowMissingColumns=True)
+    summed = materialize(
+        affected.groupBy(*FACT_KEYS).agg(F.max("sale_id").alias("sale_id"), *[F.sum(c).alias(c) for c in SUMS])
+        .where(F.col("lines") > 0),
+        f"{run_dir}/affected",
+    )
+    largest = loaded.state.agg(F.max("sale_id")).first()[0] or 0
     fresh = assign_consecutive_keys(
-        with_ids.where(F.col("sale_id").isNull()).drop("sale_id"), [F.col(k) for k in FACT_KEYS], "sale_id",
-        f"{run_dir}/merge/_keys/fact", start=int(largest) + 1,
+        summed.where(F.col("sale_id").isNull()).drop("sale_id"), [F.col(k) for k in FACT_KEYS], "sale_id",
+        f"{run_dir}/_keys/fact", start=int(largest) + 1,
     )
-    fact = materialize(
-        S.conform(kept.unionByName(fresh.select(*kept.columns)), S.FACT_SALE), f"{run_dir}/merge/fact_sale"
+    state = (
+        lookup_join(carried, changed_keys, FACT_KEYS, "left_anti")
+        .unionByName(summed.where(F.col("sale_id").isNotNull())).unionByName(fresh)
     )
-    report = Q.primary_key_report(fact, "fact_sale", ["sale_id"]).unionByName(
-        Q.primary_key_report(fact, "fact_sale", FACT_KEYS)
-    ).unionByName(Q.check_rules(state.withColumnRenamed("order_qty", "order_qty"), "fact_sale",
-                                Q.width_rules({"order_qty": "smallint"})))
-    parents = (("date_key", "dim_date"), ("product_key", "dim_product"),
-               ("sales_associate_key", "dim_sales_associate"))
-    report = report.unionByName(
-        Q.foreign_keys_report(fact, "fact_sale", [(column, build[parent]) for column, parent in parents])
+    return LoadedFact(build, materialize(state, f"{run_dir}/fact_state"))
+
+
+def publish_fact(spark: SparkSession, loaded: LoadedFact, database: str = "salesmart_incremental") -> DataFrame:
+    """Check widths, keys and foreign keys, then publish the fact together with the dimensions that it refers to."""
+    build, path = loaded.build, f"{loaded.build.run_dir}/fact_sale"
+    Q.require_clean(Q.check_rules(loaded.state, "fact_sale", Q.width_rules({"order_qty": "smallint"})))
+    fact = materialize(_fact(loaded.state), path)
+    parents = (("date_key", "dim_date"), ("product_key", "dim_product"), ("sales_associate_key", "dim_sales_associate"))
+    Q.require_clean(
+        Q.primary_key_report(fact, "fact_sale", ["sale_id"])
+        .unionByName(Q.primary_key_report(fact, "fact_sale", FACT_KEYS))
+        .unionByName(Q.foreign_keys_report(fact, "fact_sale", [(column, build[parent]) for column, parent in parents]))
     )
-    Q.require_clean(report)
-    W.publish(spark, {"fact_sale": f"{run_dir}/merge/fact_sale"}, database="salesmart_incremental")
-    return W.published(spark, "fact_sale", database="salesmart_incremental")
+    W.publish(spark, {**build.paths, "fact_sale": path}, database)
+    return W.published(spark, "fact_sale", database)
+
+
+def load_and_merge(
+    spark: SparkSession, sources: Sources, cutoff: dt.datetime, params: LoadParams = LoadParams()
+) -> DataFrame:
+    """Load the rows modified before ``cutoff``, merge everything that arrived later and publish the merged fact."""
+    run_dir = new_run_dir(spark, "fact_merge")
+    loaded = first_load(spark, sources.modified_before(X.ts_lit(cutoff)), params, f"{run_dir}/first")
+    return publish_fact(spark, merge(spark, loaded, sources, cutoff, params, f"{run_dir}/merge"))

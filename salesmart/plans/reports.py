@@ -83,9 +83,9 @@ def source_repeated_rows(sources: Sources) -> DataFrame:
 
 def orphan_order_lines(sources: Sources) -> DataFrame:
     """Distinct lines whose order is missing from the header extract, all columns unchanged."""
-    lines = distinct_rows(sources.sales_order_detail, "sales_order_detail")
-    orders = sources.sales_order_header.select("sales_order_id").distinct()
-    return lines.join(orders, "sales_order_id", "left_anti").select(*lines.columns)
+    lines = sources.sales_order_detail
+    orphans = lines.join(sources.sales_order_header.select("sales_order_id"), "sales_order_id", "left_anti")
+    return distinct_rows(orphans, "sales_order_detail").select(*lines.columns)
 
 
 def unknown_product_references(sources: Sources) -> DataFrame:
@@ -218,7 +218,7 @@ def rating_by_style(sources: Sources, staging: DataFrame) -> DataFrame:
     products = distinct_rows(sources.product, "product", ["style"]).select(
         "product_id", X.style_label("style").alias("product_style")
     )
-    p = lookup_join(products, rating_stats(staging), "product_id", "left")
+    p = products.join(rating_stats(staging), "product_id", "left")
     agg = p.groupBy("product_style").agg(
         F.count(F.lit(1)).cast("bigint").alias("products"),
         F.count_if(F.col("rating_count") > 0).cast("bigint").alias("rated_products"),

@@ -35,6 +35,7 @@ from salesmart.plans.facts import (
     loadable_lines,
     resolve_lines,
 )
+from salesmart.sources.rating_files import rating_csv_rejects, rating_json_rejects
 from salesmart.sources.staging import staged_ratings
 from salesmart.sources.tables import Sources
 
@@ -140,6 +141,13 @@ def build_staging(build: Build, sources: Sources) -> DataFrame:
     return table
 
 
+def write_rejects(build: Build, sources: Sources) -> None:
+    """Keep what the staging refused: malformed CSV lines and the names of malformed JSON files."""
+    _write(build, "rating_csv_rejects", rating_csv_rejects(sources.rating_csv_files))
+    _write(build, "rating_json_rejected_files",
+           rating_json_rejects(sources.rating_json_files).select("file_name").distinct())
+
+
 def build_dim_date_table(build: Build, spark: SparkSession, params: LoadParams) -> DataFrame:
     rows = build_dim_date(spark, params.start, params.end, params.fiscal_start_month, params.cycle_years)
     table = _write(build, "dim_date", rows)
@@ -303,15 +311,32 @@ def _union(parts: list) -> DataFrame:
 # ---------------------------------------------------------------- publish
 
 
+def release(spark: SparkSession, database: str = DATABASE) -> dict:
+    """Storage location of every published table, by name."""
+    if not spark.catalog.tableExists(f"{database}.release"):
+        return {}
+    return {r.table_name: r.location for r in spark.table(f"{database}.release").collect()}
+
+
 def publish(spark: SparkSession, paths: dict, database: str = DATABASE) -> None:
-    """Point one catalog view per table at the files of a checked run."""
+    """Publish the files of a checked run, all tables at once.
+
+    The view ``release`` lists every published table with its location, and replacing it is a single step:
+    ``published`` reads by it, so it never mixes two runs. One view per table follows for use in SQL.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    rows = ", ".join(f"('{name}', '{path}')" for name, path in {**release(spark, database), **paths}.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.release AS SELECT * FROM VALUES {rows} AS t(table_name, location)")
     for name, path in paths.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+        point_view(spark, f"{database}.{name}", path)
+
+
+def point_view(spark: SparkSession, view: str, path: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
 
 def published(spark: SparkSession, name: str, database: str = DATABASE) -> DataFrame:
-    return spark.table(f"{database}.{name}")
+    return spark.read.parquet(release(spark, database)[name])
 
 
 def checked_publish(spark: SparkSession, build: Build, names: list | None = None, database: str = DATABASE) -> None:
@@ -329,6 +354,7 @@ def refresh(
     Returns the report (table_name, row_count) and the run directory holding the tables.
     """
     build = build_warehouse(spark, sources, params)
+    write_rejects(build, sources)
     checked_publish(spark, build, database=database)
     order = ["stg_product_rating", "dim_date", "dim_product", "dim_sales_associate", "fact_sale"]
     counts = [

@@ -21,7 +21,7 @@ declared types, so quoted and unquoted values give equal results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import RATING, fits_integer, fits_rating
@@ -35,6 +35,16 @@ JSON_RATING_SCHEMA = "file_name string, position int, product_id bigint, rating
 JSON_REJECT_SCHEMA = "file_name string, position int"
 
 
+def delivered_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The files below ``folder`` whose names end in ``.suffix``, as rows (file_name, received_at, content)."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def distinct_files(files: DataFrame) -> DataFrame:
     """One row per file name, with its number of deliveries and earliest arrival.
 

@@ -10,7 +10,6 @@ from salesmart.operators.lookup import lookup_join
 from salesmart.sources.rating_files import parse_rating_csv, parse_rating_json
 from salesmart.sources.tables import Sources, distinct_rows
 
-STAGING_SCHEMA = "product_id bigint, rating decimal(2,1)"
 SOURCE_REVIEW, SOURCE_CSV, SOURCE_JSON = "review", "csv", "json"
 
 

@@ -16,20 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.storage import materialize, new_run_dir
 from salesmart.sources.tables import SCHEMAS, distinct_rows
 
-RESULT_SCHEMA = "order_day date, product_id bigint, lines bigint, order_qty bigint, sales_amount decimal(38,6)"
-
 
 def order_days(headers: DataFrame) -> DataFrame:
     orders = distinct_rows(headers, "sales_order_header", ["order_date"])
     return orders.select("sales_order_id", F.to_date("order_date").alias("order_day"))
 
 
-def daily_product_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The aggregation itself, for a streaming or a batch ``lines`` frame."""
+def daily_product_sales(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """The aggregation itself, for a streaming or a batch ``lines`` frame and the day of each order."""
     distinct_lines = lines.dropDuplicates(["sales_order_detail_id"])
-    dated = distinct_lines.join(order_days(headers), "sales_order_id")
+    dated = distinct_lines.join(days, "sales_order_id")
     return dated.groupBy("order_day", "product_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.sum("order_qty").cast("bigint").alias("order_qty"),
@@ -55,11 +54,14 @@ def start_daily_product_sales(
         .select("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "line_total")
     )
 
+    # One row per order is found once, not again in every batch.
+    days = materialize(order_days(headers), f"{new_run_dir(spark, 'order-days')}/order_days")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
 
     writer = (
-        daily_product_sales(lines, headers)
+        daily_product_sales(lines, days)
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)

@@ -20,11 +20,11 @@ from salesmart.sources import rating_files as RF
 from salesmart.sources.tables import SCHEMAS
 
 KINDS = {"csv": "rating_csv_files", "json": "rating_json_files"}
-STAGED_SCHEMA = "source string, file_name string, item int, product_id bigint, rating decimal(2,1)"
 
 
 def _batch_writer(kind: str, out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written twice, as ratings and as rejects
         if kind == "csv":
             ratings = RF.parse_rating_csv(batch, dedupe=False).withColumnRenamed("line_number", "item")
             rejects = RF.rating_csv_rejects(batch, dedupe=False)
@@ -34,6 +34,7 @@ def _batch_writer(kind: str, out_dir: str):
         ratings = ratings.select(F.lit(kind).alias("source"), "file_name", "item", "product_id", "rating")
         ratings.write.mode("overwrite").parquet(f"{out_dir}/ratings/source={kind}/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/source={kind}/batch={batch_id}")
+        batch.unpersist()
 
     return write
 
