@@ -5,7 +5,10 @@ A word is a run of bytes other than blanks (space and 0x09 to 0x0D); only A-Z is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +60,16 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     if not 0 < int(docs.sparkSession.conf.get(setting)) <= TEXTS_IN_A_BATCH:
         docs.sparkSession.conf.set(setting, TEXTS_IN_A_BATCH)
     return docs
+
+
+def gathered(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``most`` bytes, for work that pays once for each different word."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= most:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
