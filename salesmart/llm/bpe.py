@@ -24,6 +24,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: such a place is matched the same whether or not the text before it is there.
 SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)")
 
+#: White space too long for the split pattern's matcher. The pattern takes such a run as one piece, but for its last
+#: character if more text follows.
+LONG_SPACE = regex.compile(r"(?<!\s)\s{10000,}+")
+
 #: Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 200_000
 
@@ -54,7 +58,13 @@ def parts_of(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 
 def ids_of(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    found = [encoder.encode_to_numpy(part, disallowed_special=()) for part in parts_of(text or "")]
+    found, start, text = [], 0, text or ""
+    for space in LONG_SPACE.finditer(text):
+        found += [encoder.encode_to_numpy(part, disallowed_special=()) for part in parts_of(text[start : space.start()])]
+        end = space.end() - (space.end() < len(text))
+        found.append(np.array(encoder._encode_single_piece(text[space.start() : end]), np.uint32))
+        start = end
+    found += [encoder.encode_to_numpy(part, disallowed_special=()) for part in parts_of(text[start:])]
     return np.concatenate(found) if len(found) > 1 else found[0]
 
 

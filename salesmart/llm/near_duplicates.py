@@ -2,8 +2,8 @@
 
 1. Every text gets SetSketch registers. Texts with equal shingle sets become one node.
 2. Bands of registers that agree put nodes into a bucket. Each node is compared with one node that many of its
-   buckets share, which joins most of what is alike.
-3. In buckets that still hold several groups, all pairs across groups are compared, in blocks of nodes that travel
+   buckets share. Buckets that still hold several groups do so again with other partners, as long as that joins groups.
+3. In buckets that then still hold several groups, all pairs across groups are compared, in blocks of nodes that travel
    together; only links leave a block.
 
 A pair must be likely similar by its registers and is then confirmed on the full shingle sets. A pair within a group
@@ -29,6 +29,9 @@ from salesmart.operators.storage import materialize, new_run_dir
 #: Registers in a band (two bytes each). Two texts at a similarity of 0.8 agree in none of the 32 bands once in 20 million times.
 BAND = 4
 
+#: Most rounds of partners. What they leave apart is compared in blocks.
+ROUNDS = 6
+
 #: Nodes that are compared with as many others in one go.
 BLOCK = 64
 
@@ -64,13 +67,21 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
 
 
-def one_partner_each(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b``: every node with the leader that it shares most buckets with.
+def between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and its ``component`` for buckets that hold several groups."""
+    placed = buckets.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("bucket")
+    return placed.join(several, "bucket")
+
+
+def one_partner_each(buckets: DataFrame, turn: int = 0) -> DataFrame:
+    """Pairs ``a`` < ``b``: every node with the leader of another group that it shares most buckets with.
 
-    A bucket's leader is the node with the least hash, so the buckets of like texts mostly have the same one.
+    A bucket's leader is the node with the least hash, so the buckets of like texts mostly have the same one. Each
+    ``turn`` has its own hashes and so other leaders.
     """
-    leaders = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("hash"), "node")).alias("leader"))
-    shared = buckets.join(leaders, "bucket").where(F.col("node") != F.col("leader.node")).groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+    leaders = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("hash"), "node", "component")).alias("leader"))
+    shared = buckets.join(leaders, "bucket").where(F.col("component") != F.col("leader.component")).groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
     best = shared.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
     return best.select(F.least("node", "best.leader").alias("a"), F.greatest("node", "best.leader").alias("b")).distinct()
 
@@ -104,15 +115,14 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) ->
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(run, "a long, b long")
 
 
-def links_across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def links_across_groups(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between nodes that share a bucket but not a group; enough of them to join the groups that belong together.
 
     The nodes of a bucket with several groups meet under the name of its largest group. There those outside that
     group are compared with all.
     """
-    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-    met = placed.join(largest.where("groups > 1"), "bucket").select(F.col("largest.component").alias("under"), "node", "component").distinct().withColumn("outside", F.col("component") != F.col("under"))
+    largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"))
+    met = placed.join(largest, "bucket").select(F.col("largest.component").alias("under"), "node", "component").distinct().withColumn("outside", F.col("component") != F.col("under"))
     counts = met.groupBy("under", "outside").agg(F.count("*").alias("n"))
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
     blocks = met.join(counts, ["under", "outside"]).select("under", "outside", "node", "component", block).join(texts, "node").groupBy("under", "outside", "block").agg(
@@ -137,11 +147,13 @@ def links_across_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame,
                 for i, j in likely_alike(*sets, across, percent):
                     new, old = group[one[i]["component"]], group[two[j]["component"]]
                     if new != old and are_linked(sets[0][i], sets[1][j], percent):  # groups that have just been joined are one
-                        found.append(sorted((one[i]["node"], two[j]["node"])))
+                        found.append((*sorted((one[i]["component"], two[j]["component"])), *sorted((one[i]["node"], two[j]["node"]))))
                         group = {c: new if g == old else g for c, g in group.items()}
-                yield pa.RecordBatch.from_arrays([pa.array([pair[end] for pair in found], pa.int64()) for end in (0, 1)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in found], pa.int64()) for k in range(4)], ["one", "two", "a", "b"])
 
-    return to_compare.mapInArrow(run, "a long, b long")
+    # Many blocks can find the same two groups alike; one link joins them.
+    found = to_compare.mapInArrow(run, "one long, two long, a long, b long")
+    return found.groupBy("one", "two").agg(F.min(F.struct("a", "b")).alias("link")).select("link.a", "link.b")
 
 
 def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -164,10 +176,20 @@ def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     buckets = save(shared_buckets(nodes), "buckets")
     texts = save(docs.select(F.col("doc_id").alias("node"), "text").join(buckets.select("node").distinct().hint("shuffle_hash"), "node"), "texts")
 
-    links = save(linked_pairs(one_partner_each(buckets), texts, shingle_words, percent), "first-links")
-    groups = connected_components(links, f"{folder}/first-groups")
-    links = links.union(save(links_across_groups(buckets, groups, texts, shingle_words, percent), "more-links"))
-    groups = connected_components(links, f"{folder}/groups")
+    groups, joined = spark.createDataFrame([], "node long, component long"), True
+    apart = save(buckets.withColumn("component", F.col("node")), "apart-0")
+    for turn in range(ROUNDS + 1):
+        more = turn < ROUNDS and joined
+        found = linked_pairs(one_partner_each(apart, turn), texts, shingle_words, percent) if more else links_across_groups(apart, texts, shingle_words, percent)
+        found = save(found, f"links-{turn}")
+        joined = bool(found.limit(1).count())
+        if joined:
+            # A group enters as a star around its least node, so links never outnumber nodes by more than a round finds.
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), f"{folder}/groups-{turn}")
+        if not more:
+            break
+        if joined:
+            apart = save(between_groups(apart, groups), f"apart-{turn + 1}")
 
     placed = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

@@ -261,7 +261,8 @@ def collocations(docs: DataFrame, least: int = 30, best: int = 2000, held_by_lon
 
     cuts = kept.withColumn("words", words).select("lang", "phrase", F.col("n").alias("a"), "size", "words", F.explode(F.expr("sequence(1, size - 1)")).alias("k")).select(
         "lang", "phrase", "a", "k", F.expr("array_join(slice(words, 1, k), ' ')").alias("first"), F.expr("array_join(slice(words, k + 1, size), ' ')").alias("rest"))
-    counted = with_count(with_count(cuts, counts, "first", "l"), counts, "rest", "r")
+    parts = counts.where(F.col("n") >= least)  # a part occurs wherever its phrase does
+    counted = with_count(with_count(cuts, parts, "first", "l"), parts, "rest", "r")
     score = F.expr("(CAST(a AS DECIMAL(20, 0)) * 2000000) DIV (CAST(l AS DECIMAL(20, 0)) + r)").cast("long")
     scored = counted.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.score", "cut.l", "cut.r")
 

@@ -108,13 +108,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.02, rounds: in
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Classifier:
     """A classifier from the labelled rows of ``docs``: at most about ``most`` of them, which hash of the id selects.
 
+    Rows that share a doc_id count once, with the least of their texts if these differ.
     Without any text marked toxic, or any not marked so, nothing can be told apart and every score is the same.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     spark = docs.sparkSession
     share = min(1.0, most / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Copies of a labelled row are one document, and say no more than it.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
 
     def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

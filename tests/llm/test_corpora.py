@@ -44,6 +44,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in odd) == [(0, 0, True), (8, 8, True), (8, 8, True), (9, 8, False)]
 
 
+def test_links_stay_fewer_than_the_copies_of_a_large_group(spark, monkeypatch):
+    draw, linked = random.Random(2), []
+    first = [f"w{k}" for k in range(60)]
+    copies = [" ".join(w if draw.random() > 0.03 else f"x{draw.randint(0, 99999)}" for w in first) for _ in range(700)]
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda edges, folder: linked.append(edges.count()) or connected_components(edges, folder))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    docs = list(enumerate(copies))
+    got = near_duplicates.find_groups(spark.createDataFrame(docs, "doc_id long, text string"), 2).collect()
+    assert {tuple(r) for r in got} == groups_by_force(docs, 2)
+    # A round of partners gives each node one link at most.
+    assert len(linked) <= near_duplicates.ROUNDS + 1 and linked[-1] < 2 * len(docs)
+
+
 def test_registers_merge_and_estimate():
     draw = np.random.RandomState(1)
     one, two = (draw.randint(0, 2**63, 2000).astype(np.uint64) for _ in range(2))
@@ -76,6 +89,8 @@ def test_toxicity_on_held_out_texts(spark):
     more = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "SCOUNDREL " * 5000, "c")], "doc_id long, text string, score string")
     scores = [r.score for r in toxicity.score_toxicity(more, model).orderBy("doc_id").collect()]
     assert scores[0] == scores[1] < toxicity.THRESHOLD < scores[2] <= 1
+    repeated = toxicity.fit(docs.union(docs.where("toxic = 1 and doc_id < 400").crossJoin(spark.range(9)).drop("id")), docs.select("doc_id", "toxic").where("doc_id < 400"))
+    assert all(abs(repeated.score(text) - model.score(text)) < 1e-9 for _, text, _ in rows[:50])
     nothing = toxicity.fit(docs, docs.select("doc_id", "toxic").limit(0))
     assert 0 <= nothing.score("anything") < toxicity.THRESHOLD
 
