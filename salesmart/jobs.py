@@ -22,6 +22,7 @@ from salesmart.operators.keys import assign_consecutive_keys
 from salesmart.operators.storage import materialize, new_run_dir
 from salesmart.params import LoadParams
 from salesmart.plans import analytics as A
+from salesmart.plans import audit, baskets, demand, periods, product_versions
 from salesmart.plans import reports as R
 from salesmart.plans import schema as S
 from salesmart.plans import warehouse as W
@@ -35,8 +36,9 @@ from salesmart.plans.dimensions import (
 )
 from salesmart.plans.facts import loadable_lines, resolve_lines
 from salesmart.sources import rating_files as RF
+from salesmart.sources.rating_folders import load_folder
 from salesmart.sources.staging import dated_ratings, staged_ratings
-from salesmart.sources.tables import Sources, distinct_rows
+from salesmart.sources.tables import Sources, distinct_rows, read_table
 
 PARAMS = LoadParams()
 #: Dimensions loaded alone are published here: their keys may differ from those that the published fact refers to.
@@ -44,6 +46,12 @@ DIMENSIONS = "salesmart_dimensions"
 FIRST_LOAD_CUTOFF = dt.datetime(2024, 7, 1)
 SNAPSHOT_READ_AT = dt.datetime(2025, 5, 15)
 MARGIN_LO, MARGIN_HI = 20, 30
+#: Periods that are loaded one after the other; the last one is a correction.
+PERIODS = (
+    (dt.date(2019, 1, 1), dt.date(2020, 12, 31)), (dt.date(2021, 1, 1), dt.date(2022, 12, 31)),
+    (dt.date(2023, 1, 1), dt.date(2024, 12, 31)), (dt.date(2022, 1, 1), dt.date(2022, 12, 31)),
+)
+FORECAST_START = dt.date(2024, 7, 1)
 
 
 def _sources(spark: SparkSession, data_dir: str) -> Sources:
@@ -137,6 +145,34 @@ def load_fact_sale_with_unassigned(spark: SparkSession, data_dir: str, params: L
     return W.published(spark, "fact_sale", database="salesmart_unassigned")
 
 
+def backfill_fact_by_date_range(spark: SparkSession, data_dir: str, runs: tuple = PERIODS, params: LoadParams = PARAMS) -> DataFrame:
+    """The sales fact loaded one range of dates (first and last day) per run; a later run replaces the dates it shares with earlier ones."""
+    src = _sources(spark, data_dir)
+    periods.start_fact(spark, src, params)
+    for start, end in runs:
+        periods.load_period(spark, src, start, end)
+    return periods.published_fact(spark)
+
+
+def load_rating_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of all CSV and JSON files below ``folder``, an absolute path; rejects are published beside them."""
+    run = new_run_dir(spark, "rating_folder")
+    load_folder(spark, folder, run)
+    W.publish(spark, {name: f"{run}/{name}" for name in ("ratings", "csv_rejects", "json_rejected_files")}, database="salesmart_rating_folder")
+    return W.published(spark, "ratings", database="salesmart_rating_folder")
+
+
+def warehouse_load_audit(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    """Rows per source table and outcome of a load; rejected rows and malformed rating lines replace those of the last audit."""
+    src, build = _dims(spark, data_dir, ratings=False, params=params)
+    lines = resolve_lines(src, build["dim_date"], build["dim_product"], build["dim_sales_associate"], all_lines=True, allow_conflicts=True)
+    audit.audit_load(spark, src, lines, build.run_dir)
+    W.write_rejects(build, src)
+    names = ("load_audit", "load_rejects", "rating_csv_rejects", "rating_json_rejected_files")
+    W.publish(spark, {name: f"{build.run_dir}/{name}" for name in names}, database="salesmart_audit")
+    return W.published(spark, "load_audit", database="salesmart_audit")
+
+
 def star_join(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     _, b = _full(spark, data_dir, params=params)
     return A.star_join(b["fact_sale"], b["dim_date"], b["dim_product"], b["dim_sales_associate"])
@@ -342,6 +378,22 @@ def reseller_vs_online_sales(spark: SparkSession, data_dir: str, params: LoadPar
     return A.sales_by_order_channel(loadable_lines(lines, keep_unassigned=True))
 
 
+def sales_by_product_version(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    """Sales per product version, with versions from the archived extracts of the product master."""
+    src = _sources(spark, data_dir)
+    archive = read_table(spark, f"{data_dir.rstrip('/')}/product_archive.parquet", "product_archive")
+    return product_versions.sales_by_product_version(src, product_versions.product_versions(src.product, archive, params.as_of), params)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_sources(spark, data_dir), new_run_dir(spark, "baskets"))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str, start: dt.date = FORECAST_START) -> DataFrame:
+    """Monthly quantity per product for the half-year from ``start``, from the orders before it."""
+    return demand.forecast_demand(_sources(spark, data_dir), start, new_run_dir(spark, "demand"))
+
+
 def _associates(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "dim_sales_associate"))

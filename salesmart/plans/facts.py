@@ -104,6 +104,13 @@ def resolved_orders(
     )
 
 
+def dated_lines(sources: Sources, columns: list[str]) -> DataFrame:
+    """Distinct order lines (``columns``) of existing orders, with the order's date; the lines are shuffled once."""
+    details = sources.sales_order_detail.select("sales_order_id", "sales_order_detail_id", *columns).repartition("sales_order_id")
+    orders = distinct_rows(sources.sales_order_header, "sales_order_header", ["order_date"])
+    return details.dropDuplicates(["sales_order_id", "sales_order_detail_id"]).join(orders, "sales_order_id")
+
+
 def product_lookup(sources: Sources, dim_product: DataFrame) -> DataFrame:
     """Source product id -> product key and current standard cost."""
     products = distinct_rows(sources.product, "product", ["product_number", "standard_cost"])

@@ -464,7 +464,68 @@ SELECT y.last_name, y.first_name, y.commission_pct, CAST(y.sales_year AS INTEGER
        CAST(b.bonus AS DECIMAL(38,4)) AS bonus, b.sales_people
 FROM sa_years y LEFT JOIN bon b USING (lk, fk, commission_pct)""".lstrip("\n")
 
+SALES_BY_PRODUCT_VERSION_SQL = _with(_SOURCES) + """
+, extracts AS (
+  SELECT product_number, snapshot_at AS since, name, list_price - standard_cost AS unit_margin, style
+  FROM (SELECT DISTINCT ON (product_id, snapshot_at) * FROM product_archive)
+  UNION ALL SELECT product_number, TIMESTAMP '2025-01-01 00:00:00', name, list_price - standard_cost, style FROM p),
+states AS (
+  SELECT product_number, since, name, unit_margin, CASE lower(rtrim(style)) WHEN 'w' THEN 'Women' WHEN 'm' THEN 'Men'
+         WHEN 'u' THEN 'Universal' ELSE 'Unavailable' END AS label FROM extracts),
+opened AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY product_number ORDER BY since)
+  QUALIFY lag(since) OVER w IS NULL OR name IS DISTINCT FROM lag(name) OVER w
+         OR unit_margin IS DISTINCT FROM lag(unit_margin) OVER w OR label <> lag(label) OVER w),
+versions AS (
+  SELECT *, coalesce(lead(since) OVER w, TIMESTAMP '9999-12-31 00:00:00') AS until, row_number() OVER w AS nth
+  FROM opened WINDOW w AS (PARTITION BY product_number ORDER BY since))
+SELECT v.product_number, v.since AS effective_date, v.until AS expiration_date, v.name AS product_name,
+       CAST(v.unit_margin AS DECIMAL(19,4)) AS unit_margin, v.label AS product_style, CAST(sum(d.order_qty) AS BIGINT) AS order_qty,
+       CAST(sum(round(d.unit_price * d.unit_price_discount, 4) * d.order_qty) AS DECIMAL(38,4)) AS gross_discount,
+       CAST(round(sum(d.line_total) - sum(d.order_qty * p.standard_cost), 4) AS DECIMAL(38,4)) AS profit_margin
+FROM d JOIN h USING (sales_order_id) JOIN p USING (product_id) JOIN versions v ON v.product_number = p.product_number
+ AND h.order_date < v.until AND (h.order_date >= v.since OR v.nth = 1)
+WHERE h.order_date = date_trunc('day', h.order_date) AND year(h.order_date) BETWEEN 2019 AND 2024
+GROUP BY ALL""".lstrip("\n")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT sales_order_id, product_id FROM sales_order_detail WHERE product_id IN (SELECT product_id FROM product)),
+held AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+everything AS (SELECT count(DISTINCT sales_order_id) AS n FROM bought),
+pairs AS (
+  SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS orders_together
+  FROM bought a JOIN bought b ON a.sales_order_id = b.sales_order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_id_a, product_id_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together::DOUBLE * e.n / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN held a ON a.product_id = product_id_a JOIN held b ON b.product_id = product_id_b, everything e
+WHERE orders_together >= 3 AND orders_together::HUGEINT * e.n > a.n::HUGEINT * b.n""".lstrip("\n")
+
+WAREHOUSE_LOAD_AUDIT_SQL = _with(*_BASE) + """
+, outcomes AS (
+  SELECT 'product_review' AS table_name, 'loaded' AS outcome, count(*) AS n FROM rv GROUP BY ALL
+  UNION ALL SELECT 'rating_csv_files', CASE WHEN accepted THEN 'loaded' ELSE 'malformed' END, count(*) FROM csv_verdict GROUP BY ALL
+  UNION ALL SELECT 'rating_json_files', CASE WHEN accepted THEN 'loaded' ELSE 'malformed' END, count(*) FROM json_verdict GROUP BY ALL
+  UNION ALL SELECT 'sales_order_header', CASE WHEN h.sales_person_id IS NULL THEN 'no_sales_person'
+      WHEN sp.business_entity_id IS NULL OR pe.business_entity_id IS NULL THEN 'unknown_sales_person' ELSE 'loaded' END, count(*)
+    FROM h LEFT JOIN sp ON sp.business_entity_id = h.sales_person_id LEFT JOIN pe ON pe.business_entity_id = h.sales_person_id GROUP BY ALL
+  UNION ALL SELECT 'sales_order_detail', CASE WHEN h.sales_order_id IS NULL THEN 'no_order'
+      WHEN h.order_date <> date_trunc('day', h.order_date) OR year(h.order_date) NOT BETWEEN 2019 AND 2024 THEN 'date_not_in_calendar'
+      WHEN p.product_id IS NULL THEN 'unknown_product' WHEN h.sales_person_id IS NULL THEN 'no_sales_person'
+      WHEN sp.business_entity_id IS NULL OR pe.business_entity_id IS NULL THEN 'unknown_sales_person' ELSE 'loaded' END, count(*)
+    FROM d LEFT JOIN h USING (sales_order_id) LEFT JOIN p USING (product_id) LEFT JOIN sp ON sp.business_entity_id = h.sales_person_id
+    LEFT JOIN pe ON pe.business_entity_id = h.sales_person_id GROUP BY ALL),
+delivered AS (
+  SELECT 'product_review' AS table_name, count(*) AS n FROM product_review UNION ALL SELECT 'rating_csv_files', count(*) FROM rating_csv_files
+  UNION ALL SELECT 'rating_json_files', count(*) FROM rating_json_files UNION ALL SELECT 'sales_order_header', count(*) FROM sales_order_header
+  UNION ALL SELECT 'sales_order_detail', count(*) FROM sales_order_detail)
+SELECT table_name, outcome, CAST(n AS BIGINT) AS row_count FROM outcomes
+UNION ALL SELECT table_name, 'repeated', CAST(x.n - sum(o.n) AS BIGINT) FROM delivered x JOIN outcomes o USING (table_name)
+GROUP BY table_name, x.n HAVING x.n > sum(o.n)""".lstrip("\n")
+
 BY_QUERY = {
+    "sales_by_product_version": SALES_BY_PRODUCT_VERSION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "warehouse_load_audit": WAREHOUSE_LOAD_AUDIT_SQL,
     "stage_product_ratings": STAGED_RATINGS_SQL,
     "ingest_rating_csv": RATING_CSV_ROWS_SQL,
     "ingest_rating_json": RATING_JSON_ROWS_SQL,
@@ -516,3 +577,10 @@ BY_QUERY = {
 ACCEPTED_FILE_RATINGS_SQL = _with(*_BASE) + """
 SELECT 'csv' AS source, file_name, line_number AS item, product_id, rating FROM csv_ratings
 UNION ALL SELECT 'json', file_name, position, product_id, rating FROM json_ratings"""
+
+RATING_FOLDER_SQL = _with(*_BASE) + """
+, found AS (
+  SELECT file_name, line_number AS item, product_id, rating FROM csv_ratings
+  UNION ALL SELECT file_name, position, product_id, rating FROM json_ratings)
+SELECT file_name, item, CAST(try_strptime(regexp_extract(file_name, '[0-9]{4}/[0-9]{2}/[0-9]{2}'), '%Y/%m/%d') AS DATE) AS survey_date,
+       product_id, rating FROM found""".lstrip("\n")

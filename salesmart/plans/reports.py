@@ -8,6 +8,8 @@ and rating files that were refused.
 
 from __future__ import annotations
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from salesmart.plans.dimensions import named_sales_people
 from salesmart.plans.facts import LOADED, lookup_conflicts
 from salesmart.sources import rating_files as RF
 from salesmart.sources.staging import staged_ratings
-from salesmart.sources.tables import IDENTITY, SCHEMAS, Sources, distinct_rows
+from salesmart.sources.tables import IDENTITY, Sources, distinct_rows
 
 LATE_AFTER_DAYS = 30
 
@@ -27,8 +29,7 @@ def rating_file_report(sources: Sources) -> DataFrame:
     csv = RF.csv_file_verdicts(sources.rating_csv_files).withColumn("kind", F.lit("csv"))
     js = RF.json_file_verdicts(sources.rating_json_files).withColumn("kind", F.lit("json"))
     files = csv.unionByName(js)
-    parts = F.regexp_extract("file_name", r"([0-9]{4})/([0-9]{2})/([0-9]{2})", 0)
-    survey = F.try_to_date(F.regexp_replace(parts, "/", "-"))  # null for a name without a date
+    survey = RF.survey_date(F.col("file_name"))
     return files.select(
         "file_name", "kind", F.col("deliveries").cast("bigint").alias("deliveries"), "accepted",
         F.col("ratings").cast("bigint").alias("ratings"),
@@ -64,7 +65,7 @@ def late_change_report(sources: Sources) -> DataFrame:
 def source_repeated_rows(sources: Sources) -> DataFrame:
     """Per extract: rows, distinct identities and rows delivered more than once."""
     parts = []
-    for name in SCHEMAS:
+    for name in (f.name for f in fields(Sources)):
         key = list(IDENTITY[name])
         df = sources.table(name).select(*key)
         counted = df.agg(

@@ -21,6 +21,8 @@ declared types, so quoted and unquoted values give equal results.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +31,33 @@ from salesmart.functions.expressions import RATING, fits_integer, fits_rating
 PREAMBLE_LINES = 2
 FIELD_SEPARATOR = ";"
 
+#: Scheme and host before the path in a URI.
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 CSV_RATING_SCHEMA = "file_name string, line_number int, product_id bigint, rating decimal(2,1)"
 CSV_REJECT_SCHEMA = "file_name string, line_number int, line string"
 JSON_RATING_SCHEMA = "file_name string, position int, product_id bigint, rating decimal(2,1)"
 JSON_REJECT_SCHEMA = "file_name string, position int"
 
 
+def name_below(folder: str) -> Column:
+    """Path of the file that a row was read from, relative to the absolute path or URI ``folder``."""
+    root = re.sub("/+", "/", re.sub(SCHEME, "", folder)).rstrip("/")
+    if not folder or root[:1] not in ("", "/"):
+        raise ValueError(f"not an absolute path: {folder!r}")
+    path = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is no blank
+    return F.substr(decoded, F.lit(len(root) + 2))
+
+
 def delivered_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The files below ``folder`` whose names end in ``.suffix``, as rows (file_name, received_at, content)."""
+    """The files below ``folder`` whose names end in ``.suffix``, as rows (file_name, received_at, content).
+
+    ``file_name`` is the path below the folder, so files of the same name in two folders stay apart.
+    """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
     return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        name_below(folder).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("content"),
     )
@@ -73,10 +91,21 @@ def _csv_fields(line: Column) -> Column:
 def csv_line_is_valid(line: Column) -> Column:
     """The data-line rule for rating CSV files."""
     fields = _csv_fields(line)
-    pid, rating = F.trim(fields.getItem(0)), F.trim(fields.getItem(1))
+    pid, rating = (F.trim(F.get(fields, F.lit(k))) for k in (0, 1))
     return (F.size(fields) == 2) & F.coalesce(fits_integer(pid) & fits_rating(rating), F.lit(False))
 
 
+def csv_values(line: Column) -> list[Column]:
+    """Product id and rating of a data line; null where the line doesn't hold them."""
+    fields = _csv_fields(line)
+    return [F.trim(F.get(fields, F.lit(0))).try_cast("bigint").alias("product_id"), F.trim(F.get(fields, F.lit(1))).try_cast(RATING).alias("rating")]
+
+
+def survey_date(file_name: Column) -> Column:
+    """The date written in a path as year/month/day; null for a path without a valid date."""
+    return F.try_to_date(F.regexp_replace(F.regexp_extract(file_name, r"[0-9]{4}/[0-9]{2}/[0-9]{2}", 0), "/", "-"))
+
+
 def _with_csv_verdict(files: DataFrame) -> DataFrame:
     lines = _csv_lines(F.col("content"))
     data_lines = F.slice(lines, PREAMBLE_LINES + 1, F.greatest(F.size(lines), F.lit(1)))
@@ -108,14 +137,7 @@ def parse_rating_csv(files: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` parses the rows as given (one row per file already, as in a
     de-duplicated stream); every step is then row-local.
     """
-    lines = _csv_exploded(files, accepted=True, dedupe=dedupe)
-    fields = _csv_fields(F.col("line"))
-    return lines.select(
-        "file_name",
-        "line_number",
-        F.trim(fields.getItem(0)).cast("bigint").alias("product_id"),
-        F.trim(fields.getItem(1)).cast(RATING).alias("rating"),
-    )
+    return _csv_exploded(files, accepted=True, dedupe=dedupe).select("file_name", "line_number", *csv_values(F.col("line")))
 
 
 def rating_csv_rejects(files: DataFrame, dedupe: bool = True) -> DataFrame:

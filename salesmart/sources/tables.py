@@ -8,7 +8,7 @@ inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ SCHEMAS: dict[str, str] = {
         "standard_cost decimal(19,4), sell_start_date timestamp_ntz, sell_end_date timestamp_ntz, "
         "modified_date timestamp_ntz"
     ),
+    "product_archive": (
+        "product_id bigint, snapshot_at timestamp_ntz, name string, product_number string, style string, "
+        "list_price decimal(19,4), standard_cost decimal(19,4)"
+    ),
     "person": (
         "business_entity_id bigint, person_type string, title string, first_name string, "
         "middle_name string, last_name string, modified_date timestamp_ntz"
@@ -58,6 +62,7 @@ SCHEMAS: dict[str, str] = {
 IDENTITY: dict[str, tuple[str, ...]] = {
     "product": ("product_id",),
     "product_snapshot": ("product_id", "snapshot_at"),
+    "product_archive": ("product_id", "snapshot_at"),
     "person": ("business_entity_id",),
     "sales_person": ("business_entity_id",),
     "sales_order_header": ("sales_order_id",),
@@ -103,15 +108,13 @@ class Sources:
     def from_dir(cls, spark: SparkSession, directory: str) -> "Sources":
         """Read every extract from ``{directory}/{name}.parquet``."""
         base = directory.rstrip("/")
-        return cls(**{name: read_table(spark, f"{base}/{name}.parquet", name) for name in SCHEMAS})
+        return cls(**{f.name: read_table(spark, f"{base}/{f.name}.parquet", f.name) for f in fields(cls)})
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **frames: DataFrame) -> "Sources":
-        values = {name: getattr(self, name) for name in SCHEMAS}
-        values.update(frames)
-        return Sources(**values)
+        return replace(self, **frames)
 
     def modified_before(self, cutoff_literal) -> "Sources":
         """The extracts as they stood before ``cutoff``: order rows modified earlier only."""
