@@ -21,13 +21,13 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     while changed:
         k += 1
         near = both.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "component")
-        around = near.union(labels).groupBy("node").agg(F.min("component").alias("least"))
-        old = labels.join(around, "node")
-        handed = old.select("node", F.col("least").alias("new")).union(old.select(F.col("component"), "least"))
-        hooked = handed.groupBy("node").agg(F.min("new").alias("component"))
+        around = near.groupBy("node").agg(F.min("component").alias("least"))
+        old = labels.join(around, "node").select("node", "component", F.least("least", "component").alias("new"))
+        handed = old.select("node", "new", F.col("component").alias("before")).union(old.select("component", "new", F.lit(None)))
+        hooked = handed.groupBy("node").agg(F.min("new").alias("component"), F.max("before").alias("before"))
         upper = hooked.select(F.col("node").alias("component"), F.col("component").alias("upper"))
-        jumped = hooked.join(upper, "component").select("node", F.col("upper").alias("component"))
+        jumped = hooked.join(upper, "component").select("node", F.col("upper").alias("component"), (F.col("upper") != F.col("before")).alias("changed"))
         now = materialize(jumped, f"{folder}/{k}")
-        changed = bool(now.join(labels.withColumnRenamed("component", "before"), "node").where("component != before").limit(1).count())
-        labels = now
+        changed = bool(now.where("changed").limit(1).count())
+        labels = now.drop("changed")
     return labels

@@ -1,7 +1,7 @@
 """Near duplicates of texts by the Jaccard similarity of their word shingles, and the groups they form.
 
 1. Every text gets SetSketch registers. Texts with equal shingle sets become one node.
-2. Bands of registers that agree put nodes into a bucket. Each node is compared with one node that many of its
+2. Bands of registers that agree put nodes into a bucket. Each node is compared with a few nodes that many of its
    buckets share. Buckets that still hold several groups do so again with other partners, as long as that joins groups.
 3. In buckets that then still hold several groups, all pairs across groups are compared, in blocks of nodes that travel
    together; only links leave a block.
@@ -29,8 +29,9 @@ from salesmart.operators.storage import materialize, new_run_dir
 #: Registers in a band (two bytes each). Two texts at a similarity of 0.8 agree in none of the 32 bands once in 20 million times.
 BAND = 4
 
-#: Most rounds of partners. What they leave apart is compared in blocks.
-ROUNDS = 6
+#: Partners of a node in a round, and most rounds. What they leave apart is compared in blocks.
+PARTNERS = 3
+ROUNDS = 2
 
 #: Nodes that are compared with as many others in one go.
 BLOCK = 64
@@ -74,15 +75,17 @@ def between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(several, "bucket")
 
 
-def one_partner_each(buckets: DataFrame, turn: int = 0) -> DataFrame:
-    """Pairs ``a`` < ``b``: every node with the leader of another group that it shares most buckets with.
+def partners(buckets: DataFrame, turn: int = 0) -> DataFrame:
+    """Pairs ``a`` < ``b``: every node with a few leaders of other groups, each the one that it shares most buckets with.
 
     A bucket's leader is the node with the least hash, so the buckets of like texts mostly have the same one. Each
-    ``turn`` has its own hashes and so other leaders.
+    partner and each ``turn`` has its own hashes and so other leaders.
     """
-    leaders = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("hash"), "node", "component")).alias("leader"))
-    shared = buckets.join(leaders, "bucket").where(F.col("component") != F.col("leader.component")).groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
-    best = shared.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
+    least = lambda k: F.min(F.struct(F.xxhash64("node", F.lit(turn * PARTNERS + k)).alias("hash"), F.col("node").alias("leader"), F.col("component").alias("of")))
+    leaders = buckets.groupBy("bucket").agg(*[least(k).alias(f"leader_{k}") for k in range(PARTNERS)])
+    each = buckets.join(leaders, "bucket").select("node", "component", F.posexplode(F.array(*[f"leader_{k}" for k in range(PARTNERS)])).alias("k", "x"))
+    shared = each.where(F.col("component") != F.col("x.of")).groupBy("node", "k", F.col("x.leader").alias("leader")).agg(F.count("*").alias("n"))
+    best = shared.groupBy("node", "k").agg(F.max(F.struct("n", "leader")).alias("best"))
     return best.select(F.least("node", "best.leader").alias("a"), F.greatest("node", "best.leader").alias("b")).distinct()
 
 
@@ -115,6 +118,16 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) ->
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(run, "a long, b long")
 
 
+def with_joined_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``groups`` (node, component) after ``links`` between nodes; only groups that a link touches go through the search for components."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected_components(between, folder)
+    moved = groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("now")), "component", "left")
+    known = moved.select("node", F.coalesce("now", "component").alias("component"))
+    return known.unionByName(joined.join(groups, "node", "left_anti"))
+
+
 def links_across_groups(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between nodes that share a bucket but not a group; enough of them to join the groups that belong together.
 
@@ -180,12 +193,11 @@ def find_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     apart = save(buckets.withColumn("component", F.col("node")), "apart-0")
     for turn in range(ROUNDS + 1):
         more = turn < ROUNDS and joined
-        found = linked_pairs(one_partner_each(apart, turn), texts, shingle_words, percent) if more else links_across_groups(apart, texts, shingle_words, percent)
+        found = linked_pairs(partners(apart, turn), texts, shingle_words, percent) if more else links_across_groups(apart, texts, shingle_words, percent)
         found = save(found, f"links-{turn}")
         joined = bool(found.limit(1).count())
         if joined:
-            # A group enters as a star around its least node, so links never outnumber nodes by more than a round finds.
-            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found), f"{folder}/groups-{turn}")
+            groups = save(with_joined_groups(groups, found, f"{folder}/joined-{turn}"), f"groups-{turn}")
         if not more:
             break
         if joined:
