@@ -220,7 +220,7 @@ def test_quality_report_gates_published_tables(spark, data_root, dataset):
 def test_column_comments_round_trip(spark, data_root):
     data_dir = _dir(data_root, "sf0.001")
     rows = jobs.publish_column_comments(spark, data_dir).collect()
-    assert any(r.column_name == "product_style" and r.comment for r in rows)
+    assert [tuple(r) for r in rows] == [("dim_product", "product_style", "Product style (Women, Men, Universal, Unavailable – if NULL).")]
 
 
 def test_created_tables_are_empty_and_typed(spark, data_root):
