@@ -22,7 +22,7 @@ from salesmart.operators.keys import assign_consecutive_keys
 from salesmart.operators.storage import materialize, new_run_dir
 from salesmart.params import LoadParams
 from salesmart.plans import analytics as A
-from salesmart.plans import audit, baskets, demand, periods, product_versions
+from salesmart.plans import audit, baskets, customers, demand, fact_layout, levels, periods, product_history, product_versions
 from salesmart.plans import reports as R
 from salesmart.plans import schema as S
 from salesmart.plans import warehouse as W
@@ -173,6 +173,24 @@ def warehouse_load_audit(spark: SparkSession, data_dir: str, params: LoadParams
     return W.published(spark, "load_audit", database="salesmart_audit")
 
 
+def publish_fact_for_lookups(spark: SparkSession, data_dir: str, parts: int = 64, params: LoadParams = PARAMS) -> DataFrame:
+    """The sales fact stored in at most ``parts`` parts, so that a lookup of a date, product or associate reads few of them."""
+    fact = load_fact_sale(spark, data_dir, params)
+    W.publish(spark, fact_layout.store_for_lookups(fact, new_run_dir(spark, "lookups"), parts), fact_layout.DATABASE)
+    return fact_layout.stored_fact(spark)
+
+
+def sales_performance_by_level(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    """Sales totals at every level of date, product and associate, over lines with and without an associate."""
+    src, b = _dims(spark, data_dir, ratings=False, params=params)
+    fact = W.fact_rows(b, src, keep_unassigned=True)
+    path = f"{b.run_dir}/sales_by_level"
+    totals = levels.totals_by_level(fact, b["dim_date"], b["dim_product"], b["dim_sales_associate"])
+    levels.store_levels(totals, path)
+    W.publish(spark, {"sales_by_level": path}, database="salesmart_levels")
+    return W.published(spark, "sales_by_level", database="salesmart_levels").select(totals.columns)
+
+
 def star_join(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     _, b = _full(spark, data_dir, params=params)
     return A.star_join(b["fact_sale"], b["dim_date"], b["dim_product"], b["dim_sales_associate"])
@@ -277,6 +295,21 @@ def scd2_product_as_of(spark: SparkSession, data_dir: str, params: LoadParams =
     return H.as_of(_product_history(spark, data_dir, params=params), SNAPSHOT_READ_AT)
 
 
+def product_history_late_extracts(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    """The stored product history after one run per extract: the current master, later ones, then archived ones that come late.
+
+    The first of the later extracts is delivered twice.
+    """
+    product_history.start_history(spark)
+    product_history.apply_extract(spark, _sources(spark, data_dir).product, params.as_of)
+    dated = {name: read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", name) for name in ("product_snapshot", "product_archive")}
+    times = {name: [r[0] for r in df.select("snapshot_at").distinct().orderBy("snapshot_at").collect()] for name, df in dated.items()}
+    runs = [(name, at) for name in dated for at in times[name]] + [("product_snapshot", at) for at in times["product_snapshot"][:1]]
+    for name, at in runs:
+        product_history.apply_extract(spark, dated[name].where(F.col("snapshot_at") == X.ts_lit(at)), at)
+    return product_history.stored_history(spark)
+
+
 def scd2_apply_sales_associate(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """First load over orders modified before 2024-07-01, then a reload over all orders at 2025-01-01."""
     src = _sources(spark, data_dir)
@@ -394,6 +427,21 @@ def forecast_product_demand(spark: SparkSession, data_dir: str, start: dt.date =
     return demand.forecast_demand(_sources(spark, data_dir), start, new_run_dir(spark, "demand"))
 
 
+def active_customers_by_product(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    """Distinct customers per product in the last twelve months, for each month of the calendar with twelve months behind it."""
+    summaries = materialize(customers.daily_customers(_sources(spark, data_dir)), f"{new_run_dir(spark, 'customers')}/daily_customers")
+    return customers.customers_by_month(summaries, params.start, params.end)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(_sources(spark, data_dir))
+
+
+def sales_by_region_and_segment(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
+    accounts, territories = (read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", name) for name in ("sales_customer", "sales_territory"))
+    return customers.sales_by_region_and_segment(_sources(spark, data_dir), accounts, territories, params)
+
+
 def _associates(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     src = _sources(spark, data_dir)
     build = W.Build(new_run_dir(spark, "dim_sales_associate"))

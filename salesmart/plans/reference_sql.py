@@ -522,10 +522,72 @@ SELECT table_name, outcome, CAST(n AS BIGINT) AS row_count FROM outcomes
 UNION ALL SELECT table_name, 'repeated', CAST(x.n - sum(o.n) AS BIGINT) FROM delivered x JOIN outcomes o USING (table_name)
 GROUP BY table_name, x.n HAVING x.n > sum(o.n)""".lstrip("\n")
 
+SALES_BY_LEVEL_SQL = _with(*_STAR) + """
+, every_line AS (
+  SELECT d.*, p.standard_cost, p.product_number, dd.date_key, dd.fiscal_year, dd.quarter_fiscal_year, lk.sales_associate_key
+  FROM d JOIN h USING (sales_order_id) JOIN p USING (product_id) JOIN dim_date dd ON dd.date = h.order_date
+  LEFT JOIN line_keys lk ON lk.sales_order_detail_id = d.sales_order_detail_id),
+fact AS (
+  SELECT l.fiscal_year, l.quarter_fiscal_year, dp.product_style, dp.product_key, a.lk, a.fk, sum(l.order_qty) AS order_qty,
+         sum(round(l.unit_price * l.unit_price_discount, 4) * l.order_qty) AS gross_discount,
+         round(sum(l.line_total) - sum(l.order_qty * l.standard_cost), 4) AS profit_margin
+  FROM every_line l JOIN dim_product dp USING (product_number) LEFT JOIN dim_sales_associate a USING (sales_associate_key)
+  GROUP BY l.date_key, l.sales_associate_key, 1, 2, 3, 4, 5, 6)
+SELECT CASE WHEN grouping(quarter_fiscal_year) = 0 THEN 'fiscal_quarter' WHEN grouping(fiscal_year) = 0 THEN 'fiscal_year' ELSE 'all' END AS date_level,
+       CASE WHEN grouping(product_key) = 0 THEN 'product' WHEN grouping(product_style) = 0 THEN 'style' ELSE 'all' END AS product_level,
+       CASE WHEN grouping(lk) = 0 THEN 'associate' ELSE 'all' END AS associate_level,
+       fiscal_year, quarter_fiscal_year, product_style, product_key, lk AS last_name_key, fk AS first_name_key,
+       CAST(sum(order_qty) AS BIGINT) AS order_qty, CAST(sum(gross_discount) AS DECIMAL(38,4)) AS gross_discount,
+       CAST(sum(profit_margin) AS DECIMAL(38,4)) AS profit_margin
+FROM fact GROUP BY ROLLUP (fiscal_year, quarter_fiscal_year), ROLLUP (product_style, product_key), GROUPING SETS ((), (lk, fk))""".lstrip("\n")
+
+PRODUCT_HISTORY_SQL = _with(_SOURCES) + """
+, extracts AS (
+  SELECT product_number, snapshot_at AS since, name, list_price - standard_cost AS margin, style FROM product_archive
+  UNION SELECT product_number, snapshot_at, name, list_price - standard_cost, style FROM product_snapshot
+  UNION SELECT product_number, TIMESTAMP '2025-01-01 00:00:00', name, list_price - standard_cost, style FROM p),
+states AS (
+  SELECT DISTINCT product_number, since, name, margin, CASE lower(rtrim(style)) WHEN 'w' THEN 'Women' WHEN 'm' THEN 'Men'
+         WHEN 'u' THEN 'Universal' ELSE 'Unavailable' END AS label FROM extracts),
+opened AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY product_number ORDER BY since)
+  QUALIFY lag(since) OVER w IS NULL OR name <> lag(name) OVER w OR margin <> lag(margin) OVER w OR label <> lag(label) OVER w)
+SELECT product_number, since AS effective_date, coalesce(lead(since) OVER w, TIMESTAMP '9999-12-31 00:00:00') AS expiration_date,
+       name AS product_name, CAST(margin AS DECIMAL(19,4)) AS profit_margin, label AS product_style,
+       CASE WHEN lead(since) OVER w IS NULL THEN 'Current' ELSE 'Expired' END AS current_status
+FROM opened WINDOW w AS (PARTITION BY product_number ORDER BY since)""".lstrip("\n")
+
+CUSTOMER_RETENTION_SQL = _with(_SOURCES) + """
+, orders AS (SELECT customer_id, CAST(date_trunc('quarter', order_date) AS DATE) AS q, sub_total FROM h),
+cohorts AS (SELECT customer_id, min(q) AS cohort FROM orders GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM cohorts GROUP BY cohort),
+steps AS (
+  SELECT cohort, customers, UNNEST(range(0, (SELECT date_diff('quarter', cohort, max(q)) FROM orders) + 1)) AS since FROM sizes),
+active AS (
+  SELECT cohort, date_diff('quarter', cohort, q) AS since, count(DISTINCT customer_id) AS n, sum(sub_total) AS sales
+  FROM orders JOIN cohorts USING (customer_id) GROUP BY 1, 2)
+SELECT cohort AS cohort_quarter, CAST(since AS INTEGER) AS quarters_since, customers, coalesce(n, 0) AS active_customers,
+       CAST(coalesce(sales, 0) AS DECIMAL(38,4)) AS sales
+FROM steps LEFT JOIN active USING (cohort, since)""".lstrip("\n")
+
+SALES_BY_REGION_AND_SEGMENT_SQL = _with(_SOURCES) + """
+SELECT CAST(CASE WHEN month(h.order_date) >= 6 THEN year(h.order_date) ELSE year(h.order_date) - 1 END AS SMALLINT) AS fiscal_year,
+       t.territory_id, t.name AS region, t.country, lower(rtrim(c.segment)) AS segment, CAST(sum(d.order_qty) AS BIGINT) AS order_qty,
+       CAST(sum(round(d.unit_price * d.unit_price_discount, 4) * d.order_qty) AS DECIMAL(38,4)) AS gross_discount,
+       CAST(round(sum(d.line_total) - sum(d.order_qty * p.standard_cost), 4) AS DECIMAL(38,4)) AS profit_margin
+FROM d JOIN h USING (sales_order_id) JOIN p USING (product_id) LEFT JOIN sales_customer c ON c.customer_id = h.customer_id
+LEFT JOIN sales_territory t ON t.territory_id = c.territory_id
+WHERE h.order_date = date_trunc('day', h.order_date) AND year(h.order_date) BETWEEN 2019 AND 2024
+GROUP BY ALL"""
+
 BY_QUERY = {
     "sales_by_product_version": SALES_BY_PRODUCT_VERSION_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "warehouse_load_audit": WAREHOUSE_LOAD_AUDIT_SQL,
+    "sales_performance_by_level": SALES_BY_LEVEL_SQL,
+    "product_history_late_extracts": PRODUCT_HISTORY_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "sales_by_region_and_segment": SALES_BY_REGION_AND_SEGMENT_SQL,
     "stage_product_ratings": STAGED_RATINGS_SQL,
     "ingest_rating_csv": RATING_CSV_ROWS_SQL,
     "ingest_rating_json": RATING_JSON_ROWS_SQL,

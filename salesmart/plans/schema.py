@@ -112,3 +112,9 @@ def conform(df: DataFrame, spec: TableSpec, strict: bool = True) -> DataFrame:
             c = c.alias(name)
         cols.append(c)
     return df.select(*cols)
+
+
+def with_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` with the spec's default in each column that it leaves out; a null in a given column stays null."""
+    types = {name: dtype for name, dtype, _ in spec.columns}
+    return df.withColumns({c: F.lit(value).cast(types[c]) for c, value in spec.defaults.items() if c not in df.columns})

@@ -38,6 +38,8 @@ SCHEMAS: dict[str, str] = {
         "business_entity_id bigint, territory_id int, sales_quota decimal(19,4), bonus decimal(19,4), "
         "commission_pct decimal(5,4), modified_date timestamp_ntz"
     ),
+    "sales_customer": "customer_id bigint, territory_id bigint, segment string, modified_date timestamp_ntz",
+    "sales_territory": "territory_id bigint, name string, country string, territory_group string",
     "sales_order_header": (
         "sales_order_id bigint, revision_number tinyint, order_date timestamp_ntz, due_date timestamp_ntz, "
         "ship_date timestamp_ntz, status tinyint, online_order_flag boolean, purchase_order_number string, "
@@ -65,6 +67,8 @@ IDENTITY: dict[str, tuple[str, ...]] = {
     "product_archive": ("product_id", "snapshot_at"),
     "person": ("business_entity_id",),
     "sales_person": ("business_entity_id",),
+    "sales_customer": ("customer_id",),
+    "sales_territory": ("territory_id",),
     "sales_order_header": ("sales_order_id",),
     "sales_order_detail": ("sales_order_detail_id",),
     "product_review": ("product_review_id",),

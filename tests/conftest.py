@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "product", "product_snapshot", "person", "sales_person", "sales_order_header", "sales_order_detail",
     "product_review", "rating_csv_files", "rating_json_files", "product_archive",
+    "sales_customer", "sales_territory",
 ]
 
 
