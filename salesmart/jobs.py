@@ -129,9 +129,11 @@ def load_dim_sales_associate(spark: SparkSession, data_dir: str, params: LoadPar
 
 def load_fact_sale(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
     """The sales fact with its dimensions; rejected ratings and the number of lines left out, by reason, lie beside it."""
-    src, build = _full(spark, data_dir, params=params)
+    src, build = _dims(spark, data_dir, params=params)
     W.write_rejects(build, src)
     lines = resolve_lines(src, build["dim_date"], build["dim_product"], build["dim_sales_associate"], all_lines=True)
+    lines = materialize(lines, f"{build.run_dir}/_resolved_lines")  # the fact and the report both read them
+    W.build_fact_table(build, src, lines=lines)
     build.paths["fact_load_report"] = f"{build.run_dir}/fact_load_report"
     materialize(R.fact_load_report(lines), build.paths["fact_load_report"])
     W.checked_publish(spark, build)

@@ -185,14 +185,16 @@ def build_dim_sales_associate_table(build: Build, sources: Sources, params: Load
     return _write(build, "dim_sales_associate", keyed)
 
 
-def keyed_fact(build: Build, sources: Sources, keep_unassigned: bool = False, name: str = "fact_sale") -> DataFrame:
-    resolved = resolve_lines(sources, build["dim_date"], build["dim_product"], build["dim_sales_associate"])
-    rolled = fact_rollup(loadable_lines(resolved, keep_unassigned))
+def keyed_fact(build: Build, sources: Sources, keep_unassigned: bool = False, name: str = "fact_sale", lines: DataFrame | None = None) -> DataFrame:
+    """The fact's rows with ``sale_id``, from ``lines`` if they are resolved already."""
+    if lines is None:
+        lines = resolve_lines(sources, build["dim_date"], build["dim_product"], build["dim_sales_associate"])
+    rolled = fact_rollup(loadable_lines(lines, keep_unassigned))
     return assign_consecutive_keys(rolled, fact_order(keep_unassigned), "sale_id", f"{build.run_dir}/_keys/{name}")
 
 
-def build_fact_table(build: Build, sources: Sources, keep_unassigned: bool = False, gate: bool = True) -> DataFrame:
-    keyed = keyed_fact(build, sources, keep_unassigned)
+def build_fact_table(build: Build, sources: Sources, keep_unassigned: bool = False, gate: bool = True, lines: DataFrame | None = None) -> DataFrame:
+    keyed = keyed_fact(build, sources, keep_unassigned, lines=lines)
     build.wide["fact_sale"] = keyed
     if gate:
         gate_wide(build, "fact_sale")

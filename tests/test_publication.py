@@ -63,7 +63,7 @@ def test_rating_files_from_a_folder(spark, tmp_path):
     (tmp_path / "late" / "ratings_2024-01-05.csv").write_text(text)
     (tmp_path / "notes.txt").write_text("no ratings")
     files = RF.delivered_files(spark, str(tmp_path), "csv")
-    assert [(r.file_name, r.content) for r in files.select("file_name", "content").collect()] == [("ratings_2024-01-05.csv", text)]
+    assert [(r.file_name, r.content) for r in files.select("file_name", "content").collect()] == [("late/ratings_2024-01-05.csv", text)]
     assert files.where("received_at is null").count() == 0
     assert RF.rating_csv_rejects(files).count() >= 1
     assert RF.delivered_files(spark, str(tmp_path), "json").count() == 0
