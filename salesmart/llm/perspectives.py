@@ -6,6 +6,8 @@ turns of named users, and system messages stay as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 PART_TURNS = 256
 
 SYSTEM = "system"
+#: How characters that would break a turn's first line are written in a speaker's name.
+ESCAPED = {"\\": "\\\\", "\n": "\\n", "\r": "\\r", "<|": "<\\|"}
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -23,13 +27,14 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     Spans are in characters, end exclusive, and cover what the participant said with its end mark.
 
     Rows delivered twice count once, and different rows of the same turn follow each other by speaker and text. A
-    missing speaker is called ``unknown``, a missing text is empty. A row without dialogue or turn number belongs
+    missing or blank speaker is called ``unknown``, a missing text is empty. A row without dialogue or turn number belongs
     to no order: it makes a part of its own (``conv_id`` or ``part`` is null). A dialogue of system messages
-    alone has no participant and no rendering. Marks of the format within a text are defused with a blank.
+    alone has no participant and no rendering. Different speakers keep different names. Marks of the format within a
+    text are defused with a blank.
     """
     loose = F.col("conv_id").isNull() | F.col("turn").isNull()
     rows = (
-        turns.select("conv_id", "turn", F.coalesce(F.trim("role"), F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("said"))
+        turns.select("conv_id", "turn", F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("said"))
         .dropDuplicates()
         .withColumn("part", F.floor(F.col("turn") / part_turns))
         .withColumn("alone", F.when(loose, F.xxhash64("turn", "speaker", "said")).otherwise(0))
@@ -44,7 +49,9 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     ).select("p.conv_id", "p.part", "p.alone", "q.participant", "p.turns")
 
     own = lambda t: t.speaker == F.col("participant")
-    name = lambda t: F.regexp_replace(t.speaker, r"[^\p{L}\p{N}_.-]+", "_")
+    # Backslashes go first, so that different speakers never get the same name.
+    escape = lambda text, mark: F.replace(text, F.lit(mark), F.lit(ESCAPED[mark]))
+    name = lambda t: reduce(escape, ESCAPED, t.speaker)
     opening = lambda t: F.when(own(t), "<|start|>assistant\n").when(t.speaker == SYSTEM, "<|start|>system\n").otherwise(
         F.concat(F.lit("<|start|>user name="), name(t), F.lit("\n")))
     pieces = F.transform("turns", lambda t: F.struct(

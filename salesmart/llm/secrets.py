@@ -6,6 +6,8 @@ run scans only the pairs that the ledger lacks, adds them, and joins the finding
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +53,16 @@ def spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: i
 
 
 def scan_versions(
-    versions: DataFrame, path: str, text: str, ledger: str, rules: list[tuple] = BASE_RULES + MORE_RULES, rules_version: str = "2",
+    versions: DataFrame, path: str, text: str, ledger: str, rules: list[tuple] = BASE_RULES + MORE_RULES,
 ) -> DataFrame:
     """``path`` of every row of ``versions`` with ``blob``, the address of its ``text``, and ``findings`` in order of place.
 
-    ``ledger`` is a folder that this function adds to; it may not exist yet. ``rules_version`` must change with
-    ``rules``: contents are then scanned anew. A missing text is an empty one; a missing path stays missing, and
+    ``ledger`` is a folder that this function adds to; it may not exist yet. Contents that were scanned under other
+    ``rules`` are scanned anew. A missing text is an empty one; a missing path stays missing, and
     repeated rows stay repeated.
     """
     spark = versions.sparkSession
+    rules_version = hashlib.sha256(repr([tuple(rule) for rule in rules]).encode()).hexdigest()
     contents = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("content")).withColumn("blob", F.sha2("content", 256))
     addresses = materialize(contents.select("path", "blob"), f"{new_run_dir(spark, 'secrets')}/addresses")
 
