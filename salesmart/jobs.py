@@ -22,7 +22,7 @@ from salesmart.operators.keys import assign_consecutive_keys
 from salesmart.operators.storage import materialize, new_run_dir
 from salesmart.params import LoadParams
 from salesmart.plans import analytics as A
-from salesmart.plans import audit, baskets, customers, demand, fact_layout, levels, periods, product_history, product_versions
+from salesmart.plans import audit, baskets, customers, demand, fact_layout, levels, periods, product_history, product_versions, releases, reviews
 from salesmart.plans import reports as R
 from salesmart.plans import schema as S
 from salesmart.plans import warehouse as W
@@ -203,6 +203,19 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, params: LoadParams = P
     return report
 
 
+def compare_warehouse_releases(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FIRST_LOAD_CUTOFF, params: LoadParams = PARAMS) -> DataFrame:
+    """Rows by table and change between the warehouse of what was delivered before ``cutoff`` and that of all rows.
+
+    The rows themselves, with old and new values, are published in the database ``salesmart_changes``.
+    """
+    src = _sources(spark, data_dir)
+    old, new = W.build_warehouse(spark, src.delivered_before(X.ts_lit(cutoff)), params), W.build_warehouse(spark, src, params)
+    out = new_run_dir(spark, "changes")
+    counts = releases.compare_releases(spark, old.paths, new.paths, out)
+    W.publish(spark, {name: f"{out}/{name}" for name in releases.MATCHED_BY}, database="salesmart_changes")
+    return counts
+
+
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.create_tables(spark, database="salesmart_empty")
 
@@ -547,6 +560,10 @@ def rating_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_by_style(src, staged_ratings(src))
 
 
+def review_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.review_words_by_rating(_sources(spark, data_dir))
+
+
 def style_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.style_code_mapping(_sources(spark, data_dir))
 

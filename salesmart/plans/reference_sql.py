@@ -580,7 +580,48 @@ LEFT JOIN sales_territory t ON t.territory_id = c.territory_id
 WHERE h.order_date = date_trunc('day', h.order_date) AND year(h.order_date) BETWEEN 2019 AND 2024
 GROUP BY ALL"""
 
+REVIEW_WORDS_BY_RATING_SQL = _with(_SOURCES) + """
+, styled AS (
+  SELECT rv.product_review_id, rv.comments, CAST(rv.rating * 10 AS HUGEINT) AS tenths,
+         CASE lower(rtrim(p.style)) WHEN 'w' THEN 'Women' WHEN 'm' THEN 'Men' WHEN 'u' THEN 'Universal' ELSE 'Unavailable' END AS product_style
+  FROM rv JOIN p USING (product_id) WHERE rv.comments IS NOT NULL),
+styles AS (SELECT product_style, sum(tenths) AS all_tenths, CAST(count(*) AS HUGEINT) AS all_reviews FROM styled GROUP BY product_style),
+held AS (SELECT DISTINCT product_style, product_review_id, tenths, lower(UNNEST(regexp_extract_all(comments, '\\p{L}+'))) AS word FROM styled),
+words AS (SELECT product_style, word, sum(tenths) AS t, CAST(count(*) AS HUGEINT) AS n FROM held GROUP BY product_style, word),
+compared AS (SELECT *, t * all_reviews - all_tenths * n AS above, n * all_reviews AS below FROM words JOIN styles USING (product_style))
+SELECT product_style, word, CAST(n AS BIGINT) AS reviews, CAST(CAST((20 * t + n) // (2 * n) AS DECIMAL(20,0)) / 100 AS DECIMAL(4,2)) AS average_rating,
+       CAST(sign(above) * CAST((20 * abs(above) + below) // (2 * below) AS DECIMAL(20,0)) / 100 AS DECIMAL(4,2)) AS rating_difference
+FROM compared""".lstrip("\n")
+
+_COMPARABLE_ROWS = """
+SELECT 'dim_product' AS table_name, CAST(ROW(product_number) AS VARCHAR) AS k,
+       CAST(ROW(product_name, days_on_the_market, average_rating, profit_margin, product_style) AS VARCHAR) AS v FROM dim_product
+UNION ALL
+SELECT 'dim_sales_associate', CAST(ROW(lk, fk, commission, sales_year) AS VARCHAR),
+       CAST(ROW(total_sales, total_sales_previous_year, change_in_sales, change_in_sales_percentage, difference) AS VARCHAR) FROM dim_sales_associate
+UNION ALL
+SELECT 'fact_sale', CAST(ROW(date, product_number, lk, fk, sales_year) AS VARCHAR), CAST(ROW(order_qty, gross_discount, f.profit_margin) AS VARCHAR)
+FROM fact_sale f JOIN dim_date USING (date_key) JOIN dim_product USING (product_key) JOIN dim_sales_associate USING (sales_associate_key)"""
+
+
+def _delivered_before(sql: str, cutoff: str) -> str:
+    """The same query over what was delivered before ``cutoff``."""
+    for table, column in (("sales_order_header", "modified_date"), ("sales_order_detail", "modified_date"), ("product_review", "modified_date"),
+                          ("rating_csv_files", "received_at"), ("rating_json_files", "received_at")):
+        sql = sql.replace(f"FROM {table}", f"FROM {table} WHERE {column} < TIMESTAMP '{cutoff}'")
+    return sql
+
+
+RELEASE_CHANGES_SQL = f"""
+WITH new_rows AS ({_with(*_STAR)}{_COMPARABLE_ROWS}),
+old_rows AS ({_delivered_before(_with(*_STAR), "2024-07-01 00:00:00")}{_COMPARABLE_ROWS})
+SELECT table_name, CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' WHEN o.v <> n.v THEN 'changed' ELSE 'unchanged' END AS change,
+       count(*) AS row_count
+FROM old_rows o FULL JOIN new_rows n USING (table_name, k) GROUP BY 1, 2"""
+
 BY_QUERY = {
+    "compare_warehouse_releases": RELEASE_CHANGES_SQL,
+    "review_words_by_rating": REVIEW_WORDS_BY_RATING_SQL,
     "sales_by_product_version": SALES_BY_PRODUCT_VERSION_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "warehouse_load_audit": WAREHOUSE_LOAD_AUDIT_SQL,

@@ -126,3 +126,11 @@ class Sources:
             sales_order_header=self.sales_order_header.where(F.col("modified_date") < cutoff_literal),
             sales_order_detail=self.sales_order_detail.where(F.col("modified_date") < cutoff_literal),
         )
+
+    def delivered_before(self, cutoff_literal) -> "Sources":
+        """All extracts as they stood before ``cutoff``: order rows and reviews modified, and rating files received, earlier only."""
+        return self.modified_before(cutoff_literal).replace(
+            product_review=self.product_review.where(F.col("modified_date") < cutoff_literal),
+            rating_csv_files=self.rating_csv_files.where(F.col("received_at") < cutoff_literal),
+            rating_json_files=self.rating_json_files.where(F.col("received_at") < cutoff_literal),
+        )
