@@ -35,21 +35,38 @@ LEDGER = f"blob string, rules string, findings {FINDINGS}"
 def spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` with their places in characters; those that are too short go.
 
-    The places follow from the lengths of the matches and of the pieces between them.
+    The places follow from the lengths of the matches and of the pieces between them. They are added up in blocks of
+    about the square root of their number, as each step copies what its block has found so far.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    sizes = lambda column: F.transform(column, lambda x: F.length(x))
+    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
+    nothing = F.expr("array()").cast(FINDINGS)
+    size = lambda x: x.gap + F.coalesce(F.length(x.match), F.lit(0))
+
+    def within(block: Column, start: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(start.alias("at"), nothing.alias("found")),
+            lambda done, x: F.struct(
+                (done.at + size(x)).alias("at"),
+                F.when(F.length(F.regexp_extract(x.match, pattern, group)) >= least, F.concat(done.found, F.array(F.struct(
+                    (done.at + x.gap).alias("start"), F.lit(rank).alias("kind_rank"), (done.at + size(x)).alias("end"), F.lit(kind).alias("kind"))))).otherwise(done.found).alias("found"),
+            ),
+            lambda done: done.found,
+        )
+
+    def in_blocks(pieces: Column) -> Column:
+        many = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), many), lambda first: F.slice(pieces, first, many))
+
+    # The array of one element names the pieces, so that they are computed once and not for each block.
+    blocks = F.transform(F.array(F.arrays_zip(gaps.alias("gap"), matches.alias("match"))), in_blocks)[0]
     walked = F.aggregate(
-        F.arrays_zip(sizes(F.split(text, pattern, -1)).alias("gap"), matches.alias("match")),
-        F.struct(F.lit(0).cast("long").alias("at"), F.expr("array()").cast(FINDINGS).alias("found")),
-        lambda done, x: F.struct(
-            (done.at + x.gap + F.coalesce(F.length(x.match), F.lit(0))).alias("at"),
-            F.when(F.length(F.regexp_extract(x.match, pattern, group)) >= least, F.concat(done.found, F.array(F.struct(
-                (done.at + x.gap).alias("start"), F.lit(rank).alias("kind_rank"), (done.at + x.gap + F.length(x.match)).alias("end"), F.lit(kind).alias("kind"))))).otherwise(done.found).alias("found"),
-        ),
+        blocks, F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found")),
+        lambda done, block: F.struct(
+            F.aggregate(block, done.at, lambda at, x: at + size(x)).alias("at"), F.concat(done.found, within(block, done.at)).alias("found")),
         lambda done: done.found,
     )
-    return F.when(text.rlike(pattern), walked).otherwise(F.expr("array()").cast(FINDINGS))
+    return F.when(text.rlike(pattern), walked).otherwise(nothing)
 
 
 def scan_versions(
