@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Proposals by kind. The lengths of their parts are bounded, so that no text takes long.
 LOOSE = {
-    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?(?:@|[(\[] ?at ?[)\]]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]{1,63}){0,4}"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?(?:@|[(\[] ?(?i:at) ?[)\]]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[] ?(?i:dot) ?[)\]]) ?[A-Za-z0-9-]{1,63}){0,4}"),
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?: ?[.,] ?[0-9]{1,3}){3}(?![0-9])"),
     "card": re.compile(r"(?<![0-9])[0-9](?:[ .-]?[0-9]){11,18}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9A-Za-z])(?:00 ?[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9A-Za-z])"),
@@ -51,6 +51,8 @@ HINTS = {
 }
 HINT_OF = {word: k for k, words in enumerate(HINTS.values(), 1) for word in words.split()}
 WORD = re.compile(r"[\w-]+")
+AT = re.compile(r"@|[(\[] ?(?i:at) ?[)\]]")
+DATE = re.compile(r"(?:19|20)[0-9]{2}[-./ ](?:0?[1-9]|1[0-2])[-./ ][0-3]?[0-9](?![0-9])|(?<![0-9])[0-3]?[0-9][-./ ][0-3]?[0-9][-./ ](?:19|20)[0-9]{2}")
 
 SPANS = T.ArrayType(T.StructType([T.StructField(n, t) for n, t in (("start", T.LongType()), ("end", T.LongType()), ("kind", T.StringType()), ("is_base", T.BooleanType()))]))
 
@@ -83,7 +85,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def proposals(text: str) -> list[tuple[int, int, str]]:
-    return [(*m.span(), kind) for kind, pattern in LOOSE.items() if kind != "email" or "@" in text or "at)" in text or "at]" in text or "at )" in text or "at ]" in text for m in pattern.finditer(text)]
+    return [(*m.span(), kind) for kind, pattern in LOOSE.items() if kind != "email" or AT.search(text) for m in pattern.finditer(text)]
 
 
 def features(text: str, start: int, end: int, kind: str) -> list[int]:
@@ -99,6 +101,7 @@ def features(text: str, start: int, end: int, kind: str) -> list[int]:
         digits[:2] in ("19", "20"), span.startswith("00") or text[max(0, start - 1) : start] == "+", KINDS.index(kind) + 1 in hints, 5 in hints,
         text[end : end + 1].isalnum(), text[max(0, start - 1) : start].isalnum(),
         len(re.split(r"[.\])] ?", span)[-1]) if kind == "email" else 0,
+        bool(DATE.search(span)), groups[0], groups[-1], text[end : end + 1] in (":", ","), text[max(0, start - 1) : start] in (".", ",", ":", "-", "/"),
     ]
 
 
@@ -109,8 +112,14 @@ def training_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray, np
     word = lambda: "".join(draw.choice("abcdefghilmnoprstuvz") for _ in range(draw.randint(2, 9)))
     grouped = lambda sizes, mark: mark.join(number(n) for n in sizes)
     year = lambda: str(draw.randint(1900, 2099))
+    up_to = lambda n: f"{draw.randint(1, n):02}"
+    date = lambda: draw.choice([f"{year()}-{up_to(12)}-{up_to(28)}", f"{up_to(28)}.{up_to(12)}.{year()}", f"{up_to(12)}/{up_to(28)}/{year()}", f"{year()}/{up_to(12)}/{up_to(28)}"])
+    time = lambda: f"{up_to(23)}:{up_to(59)}" + draw.choice(["", f":{up_to(59)}", f":{up_to(59)}.{number(3)}"])
+    decimal = lambda: f"{draw.choice(['', '-'])}{draw.randint(0, 999)}.{number(draw.randint(2, 18))}"
+    amount = lambda: draw.choice([f"{draw.randint(1, 999)},{number(3)},{number(3)}.{number(2)}", f"{draw.randint(1, 999)}.{number(3)}.{number(3)},{number(2)}", f"{draw.randint(1, 999)} {number(3)} {number(3)}"])
+    numbered = lambda: f"{draw.choice(HINTS['none'].split())}{draw.choice([' ', ': ', ' #'])}{draw.choice([number(draw.randint(12, 19)), f'{year()}-{number(draw.randint(3, 8))}', grouped([4] * 4, '-')])}"
     true = {
-        "email": lambda: draw.choice([f"{word()} (at) {word()} (dot) com", f"{word()}.{word()}[at]{word()}.org", f"{word()}@{word()} . net", f"{word()}{number(2)} @ {word()}.de"]),
+        "email": lambda: draw.choice([f"{word()} (at) {word()} (dot) com", f"{word()}.{word()}[at]{word()}.org", f"{word()}@{word()} . net", f"{word()}{number(2)} @ {word()}.de", f"{word()} (AT) {word()} (DOT) com"]),
         "ip": lambda: draw.choice([" . ", ", ", " ."]).join(str(draw.randint(1, 255)) for _ in range(4)),
         "card": lambda: draw.choice([number(16), grouped([4] * 4, " "), grouped([4] * 4, "-"), grouped([4] * 4, "."), grouped([4, 6, 5], " ")]),  # most have a wrong check digit
         "phone": lambda: draw.choice([f"({number(3)}) {number(3)}-{number(4)}", grouped([3, 3, 4], draw.choice(" .-")), f"00{number(2)} {grouped([3, 3, 3], ' ')}", f"0{number(3)}/{number(5)}", "0" + grouped([1, 2, 2, 2, 2], " ")]),
@@ -118,19 +127,22 @@ def training_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray, np
     false = {
         "email": lambda: draw.choice([f"{word()} @ {word()}", f"{word()}@{word()}", f"{word()} (at) {word()}"]),
         "ip": lambda: draw.choice([", ".join(number(3) for _ in range(4)), ", ".join(str(draw.randint(1, 20)) for _ in range(4)), ".".join(str(draw.randint(256, 999)) for _ in range(4))]),
-        "card": lambda: draw.choice([number(draw.choice([12, 13, 14, 17, 18, 19])), f"{year()}{number(10)}", f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}", grouped([2] * 7, " "), " ".join(year() for _ in range(4))]),
-        "phone": lambda: draw.choice([f"{year()}-{number(2)}-{number(2)}", f"{number(2)}.{number(2)}.{year()}", f"{number(2)}/{number(2)}/{year()}", f"{year()}-{year()}", f"{number(2)} {number(2)}", f"{number(3)} {number(3)}", f"{number(2)}.{number(2)}", f"{number(5)}-{number(4)}"]),
+        "card": lambda: draw.choice([number(draw.randint(12, 19)), f"{year()}{number(10)}", f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}", grouped([2] * 7, " "), " ".join(year() for _ in range(4)), decimal(), numbered()]),
+        "phone": lambda: draw.choice([date(), date(), f"{date()} {time()}", f"{date()} {time()}", decimal(), f"{decimal()}, {decimal()}", amount(), numbered(), f"{year()}-{year()}", f"{number(2)} {number(2)}", f"{number(3)} {number(3)}", f"{number(2)}.{number(2)}", f"{number(5)}-{number(4)}"]),
     }
     x, y, kinds = [], [], []
     while len(x) < count:
         kind, is_true = draw.choice(KINDS), draw.random() < 0.5
-        hint = draw.choice(HINTS[kind if is_true else "none"].split()) if draw.random() < 0.4 else word()
-        before, span = f"{word()} {word()} {hint}{draw.choice([' ', ': ', ' '])}", (true if is_true else false)[kind]()
+        span = (true if is_true else false)[kind]()
+        told = is_true and span.isdigit()  # digits alone are a card number only where a word says so
+        hint = draw.choice(HINTS[kind if is_true else "none"].split()) if told or draw.random() < 0.4 else word()
+        before = f"{word()} {word()} {hint}{draw.choice([' ', ': ', ' '])}"
         for start, end, found in proposals(f"{before}{span} {word()} {word()}."):
-            if found == kind and start <= len(before) + 3 and end >= len(before) + len(span) - 3:
-                x.append(features(f"{before}{span} {word()}", start, end, kind))
+            whole = found == kind and start <= len(before) + 3 and end >= len(before) + len(span) - 3
+            if whole or not is_true:  # whatever is proposed within a counter-example is wrong
+                x.append(features(f"{before}{span} {word()}", start, end, found))
                 y.append(is_true)
-                kinds.append(KINDS.index(kind))
+                kinds.append(KINDS.index(found))
     return np.array(x, int), np.array(y, float), np.array(kinds)
 
 
@@ -143,9 +155,9 @@ def selector(precision: float = 0.98) -> tuple[BoostedTrees, np.ndarray]:
     p, thresholds = trees.probability(x), []
     for k in range(len(KINDS)):
         order = np.argsort(-p[kinds == k], kind="stable")
-        right = np.cumsum(y[kinds == k][order]) / np.arange(1, len(order) + 1)
-        enough = np.flatnonzero(right >= precision)
-        thresholds.append(max(0.5, p[kinds == k][order][enough[-1]]) if len(enough) else 1.1)
+        scores, right = p[kinds == k][order], np.cumsum(y[kinds == k][order]) / np.arange(1, len(order) + 1)
+        enough = np.flatnonzero((right >= precision) & (np.append(scores[1:], -1) < scores))  # equal scores are chosen together
+        thresholds.append(max(0.5, scores[enough[-1]]) if len(enough) else 1.1)
     return trees, np.array(thresholds)
 
 
