@@ -12,8 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of 64 bits in the filter: at most 2**17, or 3 MB as a broadcast table.
-MOST_BLOCKS = 1 << 17
+#: Blocks of 64 bits in the filter. It has one for each four keys, and at most 2**24: 128 MB sent to every executor, enough
+#: for 67 million keys. With more keys it lets more through, which the exact join removes.
+MOST_BLOCKS = 1 << 24
+
+#: Blocks that are sent together as one row.
+BLOCKS_IN_A_ROW = 64
 
 #: Bits set for each key, all in one block.
 BITS = 4
@@ -37,7 +41,7 @@ def host_endings(host: Column) -> Column:
 
 def canonical(host: Column, path: Column) -> Column:
     """Host and path without slashes at the end: the same for all queries and anchors of a page."""
-    return F.concat(host, F.regexp_replace(path, "/+$", ""))
+    return F.concat(host, F.rtrim(path, F.lit("/")))
 
 
 def key_bits(key: Column) -> Column:
@@ -46,14 +50,22 @@ def key_bits(key: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
+def possibly_listed(keys: DataFrame, listed: DataFrame, most_blocks: int = MOST_BLOCKS) -> DataFrame:
+    """The rows of ``keys`` whose ``key`` passes a blocked Bloom filter of the keys of ``listed``: all that are listed and few others."""
+    spark = listed.sparkSession
+    blocks = min(most_blocks, max(1, -(-listed.count() // 4)))
+    block = F.pmod(F.xxhash64("key"), F.lit(blocks))
+    row, place = (block / BLOCKS_IN_A_ROW).cast("long"), F.pmod(block, F.lit(BLOCKS_IN_A_ROW)).cast("int")
+    every = spark.range(blocks).select(F.col("id").alias("block"), F.lit(0).cast("long").alias("bits"))
+    filled = listed.select(block.alias("block"), key_bits(F.col("key")).alias("bits")).union(every).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    rows = filled.groupBy((F.col("block") / BLOCKS_IN_A_ROW).cast("long").alias("bloom_row")).agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).bits.alias("bloom_bits"))
+    own = key_bits(F.col("key"))
+    return keys.withColumn("bloom_row", row).join(F.broadcast(rows), "bloom_row").where(F.get("bloom_bits", place).bitwiseAND(own) == own).drop("bloom_row", "bloom_bits")
+
+
 def look_up(keys: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of ``keys`` whose ``key`` is listed, with the columns of ``listed``, which has each ``key`` once."""
-    blocks = min(MOST_BLOCKS, max(1, listed.count() // 4))
-    block = F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block")
-    bloom = listed.groupBy(block).agg(F.bit_or(key_bits(F.col("key"))).alias("bits"))
-    own = key_bits(F.col("key"))
-    possible = keys.select("*", block).join(F.broadcast(bloom), "block").where(F.col("bits").bitwiseAND(own) == own).drop("block", "bits")
-    return possible.join(listed, "key")
+    return possibly_listed(keys, listed).join(listed, "key")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame) -> DataFrame:
