@@ -18,27 +18,19 @@ from pyspark.sql import functions as F
 from salesmart.functions import expressions as X
 from salesmart.operators import history as H
 from salesmart.operators import quality as Q
-from salesmart.operators.keys import assign_consecutive_keys
 from salesmart.operators.storage import materialize, new_run_dir
 from salesmart.params import LoadParams
 from salesmart.plans import analytics as A
-from salesmart.plans import audit, baskets, customers, demand, fact_layout, levels, periods, product_history, product_versions, releases, reviews
+from salesmart.plans import audit, baskets, customers, demand, dimension_history, fact_layout, levels, periods, product_history, product_versions, releases, reviews
 from salesmart.plans import reports as R
 from salesmart.plans import schema as S
 from salesmart.plans import warehouse as W
-from salesmart.plans.dimensions import (
-    ASSOCIATE_ORDER,
-    associate_bonuses,
-    associate_dimension_rows,
-    associate_year_totals,
-    product_values,
-    rating_stats,
-)
+from salesmart.plans.dimensions import associate_bonuses, associate_year_totals
 from salesmart.plans.facts import loadable_lines, resolve_lines
 from salesmart.sources import rating_files as RF
 from salesmart.sources.rating_folders import load_folder
 from salesmart.sources.staging import dated_ratings, staged_ratings
-from salesmart.sources.tables import Sources, distinct_rows, read_table
+from salesmart.sources.tables import Sources, read_table
 
 PARAMS = LoadParams()
 #: Dimensions loaded alone are published here: their keys may differ from those that the published fact refers to.
@@ -279,35 +271,15 @@ def publish_column_comments(spark: SparkSession, data_dir: str, params: LoadPara
 # ---------------------------------------------------------------- history
 
 
-def _product_history(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
-    src = _sources(spark, data_dir)
-    build = W.Build(new_run_dir(spark, "product_history"))
-    staging = W.build_staging(build, src)
-    base = W.keyed_dim_product(build, src, staging, params)
-    snapshot = distinct_rows(src.product_snapshot, "product_snapshot")
-    incoming = product_values(snapshot, rating_stats(staging), F.col("snapshot_at"), by=("snapshot_at",))
-    incoming = incoming.withColumnRenamed("snapshot_at", "effective_date")
-    merged = H.apply_versions(
-        base, incoming, ["product_number"], ["product_name", "profit_margin", "product_style"],
-        "product_key", ["product_number"], f"{build.run_dir}/_keys/new_versions",
-    )
-    table = materialize(S.conform(merged, S.DIM_PRODUCT), f"{build.run_dir}/dim_product")
-    current = table.where(F.col("current_status") == X.CURRENT)
-    Q.require_clean(
-        Q.primary_key_report(current, "dim_product", ["product_number"]).unionByName(
-            Q.primary_key_report(table, "dim_product", ["product_key"])
-        ).unionByName(Q.check_rules(table, "dim_product", W.dim_product_rules()))
-    )
-    W.publish(spark, {"dim_product": f"{build.run_dir}/dim_product"}, database="salesmart_history")
-    return W.published(spark, "dim_product", database="salesmart_history")
-
-
 def scd2_apply_product(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
-    return _product_history(spark, data_dir, params=params)
+    """The product dimension is loaded and published, then later extracts of the product master are merged into it."""
+    src = _sources(spark, data_dir)
+    dimension_history.start_products(spark, src, params)
+    return dimension_history.merge_product_extracts(spark, src.product_snapshot)
 
 
 def scd2_product_as_of(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
-    return H.as_of(_product_history(spark, data_dir, params=params), SNAPSHOT_READ_AT)
+    return H.as_of(scd2_apply_product(spark, data_dir, params=params), SNAPSHOT_READ_AT)
 
 
 def product_history_late_extracts(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
@@ -326,27 +298,10 @@ def product_history_late_extracts(spark: SparkSession, data_dir: str, params: Lo
 
 
 def scd2_apply_sales_associate(spark: SparkSession, data_dir: str, params: LoadParams = PARAMS) -> DataFrame:
-    """First load over orders modified before 2024-07-01, then a reload over all orders at 2025-01-01."""
+    """First load over orders modified before 2024-07-01, then a reload over all orders is merged into what is published."""
     src = _sources(spark, data_dir)
-    run = new_run_dir(spark, "associate_history")
-    first = associate_dimension_rows(src.modified_before(X.ts_lit(FIRST_LOAD_CUTOFF)), FIRST_LOAD_CUTOFF)
-    first = assign_consecutive_keys(first, ASSOCIATE_ORDER, "sales_associate_key", f"{run}/_keys/first")
-    reload = associate_dimension_rows(src, params.as_of)
-    merged = H.apply_versions(
-        first, reload,
-        ["last_name_key", "first_name_key", "commission_pct", "sales_year"],
-        ["total_sales", "total_sales_previous_year", "change_in_sales", "change_in_sales_percentage", "difference"],
-        "sales_associate_key", ["last_name_key", "first_name_key", "sales_year", "commission_pct"],
-        f"{run}/_keys/reload",
-    )
-    table = materialize(S.conform(merged, S.DIM_SALES_ASSOCIATE), f"{run}/dim_sales_associate")
-    Q.require_clean(
-        Q.primary_key_report(table, "dim_sales_associate", ["sales_associate_key"]).unionByName(
-            Q.check_rules(table, "dim_sales_associate", W.dim_sales_associate_rules())
-        )
-    )
-    W.publish(spark, {"dim_sales_associate": f"{run}/dim_sales_associate"}, database="salesmart_history")
-    return W.published(spark, "dim_sales_associate", database="salesmart_history")
+    dimension_history.start_associates(spark, src.modified_before(X.ts_lit(FIRST_LOAD_CUTOFF)), FIRST_LOAD_CUTOFF)
+    return dimension_history.merge_associates(spark, src, params.as_of)
 
 
 # ---------------------------------------------------------------- analyses
