@@ -29,3 +29,10 @@ def test_no_task_sorts_many_lines(orders, monkeypatch):
     rows = facts.distinct_by_order(orders, "sales_order_detail", ["product_id"], facts.tasks_for_lines(orders)).withColumn("task", F.spark_partition_id())
     assert rows.count() == rows.select("sales_order_detail_id").distinct().count() == 4000
     assert rows.groupBy("task").count().agg(F.max("count")).first()[0] < 400
+
+
+def test_no_task_joins_many_lines_with_orders(orders, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 100)
+    found = facts.dated_lines(orders, ["product_id"]).withColumn("task", F.spark_partition_id())
+    assert found.count() == found.select("sales_order_detail_id").distinct().count() == 4000
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 400
