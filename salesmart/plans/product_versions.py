@@ -48,16 +48,15 @@ def sales_by_product_version(sources: Sources, versions: DataFrame, params: Load
     """
     lines = dated_lines(sources, ["product_id", "order_qty", "unit_price", "unit_price_discount", "line_total"])
     in_calendar = (F.col("order_date") == F.date_trunc("day", "order_date")) & F.col("order_date").between(X.ts_lit(params.start), X.ts_lit(params.end))
-    daily = lines.where(in_calendar).groupBy("product_id", "order_date").agg(
-        F.sum("order_qty").alias("order_qty"),
-        F.sum(X.line_gross_discount("unit_price", "unit_price_discount", "order_qty")).alias("gross_discount"),
-        F.sum("line_total").alias("line_total"),
-    )
     in_time = versions.groupBy("product_number").agg(F.sort_array(F.collect_list(F.struct("effective_date", "expiration_date", *TRACKED))).alias("versions"))
-    products = distinct_rows(sources.product, "product", ["product_number", "standard_cost"]).join(in_time, "product_number")
-    credited = lookup_join(daily, products, "product_id").withColumn("version", version_at(F.col("versions"), F.col("order_date")))
-    return credited.groupBy("product_number", "version").agg(
+    starts = F.transform("versions", lambda v, i: F.struct(v["effective_date"], i.alias("place"))).alias("starts")
+    products = distinct_rows(sources.product, "product", ["product_number", "standard_cost"]).join(in_time.select("product_number", starts), "product_number")
+    # Lines are summed per version at once: days or months would leave nearly as many groups as there are lines.
+    credited = lookup_join(lines.where(in_calendar), products, "product_id").withColumn("place", version_at(F.col("starts"), F.col("order_date"))["place"])
+    sums = credited.groupBy("product_number", "place").agg(
         F.sum("order_qty").alias("order_qty"),
-        F.sum("gross_discount").cast(TOTAL).alias("gross_discount"),
+        F.sum(X.line_gross_discount("unit_price", "unit_price_discount", "order_qty")).cast(TOTAL).alias("gross_discount"),
         F.round(F.sum(F.col("line_total") - F.col("order_qty") * F.col("standard_cost")), 4).cast(TOTAL).alias("profit_margin"),
-    ).select("product_number", "version.*", "order_qty", "gross_discount", "profit_margin")
+    )
+    return sums.join(in_time, "product_number").withColumn("version", F.get("versions", F.col("place"))).select(
+        "product_number", "version.*", "order_qty", "gross_discount", "profit_margin")

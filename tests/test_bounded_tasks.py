@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.plans import facts
 from salesmart.sources.tables import Sources
 
@@ -36,3 +37,9 @@ def test_no_task_joins_many_lines_with_orders(orders, monkeypatch):
     found = facts.dated_lines(orders, ["product_id"]).withColumn("task", F.spark_partition_id())
     assert found.count() == found.select("sales_order_detail_id").distinct().count() == 4000
     assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 400
+
+
+def test_lines_are_summed_per_product_version_not_per_day(spark, data_root):
+    plan = jobs.sales_by_product_version(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert any("place" in g for g in groups) and not any("order_date" in g for g in groups)
