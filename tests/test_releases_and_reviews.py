@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from decimal import Decimal
 
 from salesmart import jobs
@@ -21,6 +22,17 @@ def test_rows_match_by_name_and_null_equals_null(spark):
     assert row_changes(old.limit(0), new.limit(0), MATCHED_BY["dim_sales_associate"]).count() == 0
 
 
+def test_both_releases_load_side_by_side(spark, data_root, monkeypatch):
+    both, build = threading.Barrier(2, timeout=60), W.build_warehouse
+
+    def build_once_both_began(*args):
+        both.wait()
+        return build(*args)
+
+    monkeypatch.setattr(W, "build_warehouse", build_once_both_began)
+    assert jobs.compare_warehouse_releases(spark, f"{data_root}/sf0.001").count() > 0
+
+
 def test_changed_rows_are_kept_with_old_and_new_values(spark, data_root):
     counts = {(r.table_name, r.change): r.row_count for r in jobs.compare_warehouse_releases(spark, f"{data_root}/sf0.001").collect()}
     for name in MATCHED_BY:
