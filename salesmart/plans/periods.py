@@ -21,7 +21,7 @@ from salesmart.operators.storage import materialize, new_run_dir
 from salesmart.params import LoadParams
 from salesmart.plans import schema as S
 from salesmart.plans import warehouse as W
-from salesmart.plans.facts import FACT_KEYS, fact_rollup, loadable_lines, resolve_lines
+from salesmart.plans.facts import FACT_KEYS, fact_rollup, loadable_lines, resolve_lines, tasks_for_lines
 from salesmart.sources.tables import Sources
 
 DATABASE = "salesmart_periods"
@@ -133,7 +133,8 @@ def load_period(spark: SparkSession, sources: Sources, start: dt.date, end: dt.d
 
     folder = new_run_dir(spark, f"fact_period_{run}")
     lines = loadable_lines(resolve_lines(orders_between(sources, start, end), *dims.values()))
-    keyed = assign_consecutive_keys(fact_rollup(lines), FACT_KEYS, "sale_id", f"{folder}/_keys", start=last_id + 1)
+    tasks = tasks_for_lines(sources)
+    keyed = assign_consecutive_keys(fact_rollup(lines, tasks), FACT_KEYS, "sale_id", f"{folder}/_keys", start=last_id + 1, partitions=tasks)
     Q.require_clean(Q.check_rules(keyed, "fact_sale", W.fact_sale_rules()))
     ordered = S.conform(keyed, S.FACT_SALE).repartitionByRange("date_key").sortWithinPartitions("date_key")
     rows = materialize(ordered.select(F.lit(run).alias("load_run"), "*"), f"{folder}/fact_sale")

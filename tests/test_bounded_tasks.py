@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
+from salesmart.operators import quality, tasks
 from salesmart.plans import facts
 from salesmart.sources.tables import Sources
 
@@ -43,3 +45,25 @@ def test_lines_are_summed_per_product_version_not_per_day(spark, data_root):
     plan = jobs.sales_by_product_version(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     groups = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
     assert any("place" in g for g in groups) and not any("order_date" in g for g in groups)
+
+
+def partitions_of_groups(rows):
+    """Numbers of partitions that the shuffles of the plan of ``rows`` deal out to."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
+
+
+def test_no_task_sums_many_fact_rows(spark):
+    lines = spark.range(4000).select(
+        *[F.col("id").cast("int").alias(c) for c in facts.FACT_KEYS], F.lit(1).alias("order_qty"),
+        F.lit(2).cast("decimal(19,4)").alias("gross_discount"), F.lit(3).cast("decimal(25,6)").alias("line_profit"))
+    found = facts.fact_rollup(lines.unionByName(lines), 40).withColumn("task", F.spark_partition_id())
+    assert found.count() == 4000 and {r[0] for r in found.select("order_qty").distinct().collect()} == {2}
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 400
+
+
+def test_no_task_counts_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
+    rows = spark.range(3990).unionByName(spark.range(10))
+    assert quality.check_primary_key(rows, "t", ["id"]).first().duplicate_keys == 10
+    assert partitions_of_groups(quality.check_primary_key(rows, "t", ["id"])) == [40]
