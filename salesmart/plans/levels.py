@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.lookup import lookup_join
+from salesmart.operators.storage import materialize
+from salesmart.operators.tasks import dealt_out
 from salesmart.plans.analytics import measures
 from salesmart.plans.facts import associate_names
 
@@ -20,30 +22,27 @@ LEVELS = {
 FINEST = [c for levels in LEVELS.values() for c in list(levels.values())[-1]]
 
 
-def level_name(levels: dict):
-    """Name of the level that a row of the grouping sets belongs to: the finest one whose last column it groups by."""
-    name = F.lit("all")
-    for level, columns in levels.items():
-        if columns:
-            name = F.when(F.grouping(columns[-1]) == 0, F.lit(level)).otherwise(name)
-    return name
+def store_totals(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_sales_associate: DataFrame, path: str, tasks: int) -> None:
+    """Write quantity, gross discount and profit for each combination of levels; columns that a level doesn't group by are null.
 
-
-def totals_by_level(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_sales_associate: DataFrame) -> DataFrame:
-    """Quantity, gross discount and profit for each combination of levels; columns that a level doesn't group by are null.
-
-    The fact is summed to the finest level first; all other levels come from these sums, not from fact rows. Rows without
-    an associate form groups of their own at the level ``associate``.
+    Each combination gets a folder of its own, so that a report that filters on levels reads just that. The fact is summed to
+    the finest levels, in ``tasks`` tasks; every other combination comes from the stored one that is a level finer in one
+    dimension. Rows without an associate form groups of their own at the level ``associate``.
     """
     rows = lookup_join(fact, dim_date.select("date_key", "fiscal_year", "quarter_fiscal_year"), "date_key")
     rows = lookup_join(rows, dim_product.select("product_key", "product_style"), "product_key")
     rows = lookup_join(rows, associate_names(dim_sales_associate).drop("sales_year"), "sales_associate_key", "left")
-    finest = rows.groupBy(*FINEST).agg(*measures())
-    sets = [[c for columns in choice for c in columns] for choice in itertools.product(*(levels.values() for levels in LEVELS.values()))]
-    marks = [level_name(levels).alias(dimension) for dimension, levels in LEVELS.items()]
-    return finest.groupingSets(sets, *FINEST).agg(*marks, *measures()).select(*LEVELS, *FINEST, "order_qty", "gross_discount", "profit_margin")
-
-
-def store_levels(totals: DataFrame, path: str) -> None:
-    """Write the totals with one folder per combination of levels: a report that filters on levels reads just its folder."""
-    totals.hint("rebalance", *[F.col(c) for c in LEVELS]).write.partitionBy(*LEVELS).parquet(path)
+    stored = {}
+    for choice in itertools.product(*(reversed(levels) for levels in LEVELS.values())):  # a finer combination comes first
+        columns = [c for levels, level in zip(LEVELS.values(), choice) for c in levels[level]]
+        dealt = dealt_out(stored[finer(choice)], *columns) if stored else rows.repartition(tasks, *columns)
+        totals = dealt.withColumns({c: F.lit(None).cast(dealt.schema[c].dataType) for c in FINEST if c not in columns}).groupBy(*FINEST).agg(*measures())
+        stored[choice] = materialize(totals, "/".join([path, *(f"{dimension}={level}" for dimension, level in zip(LEVELS, choice))]))
+
+
+def finer(choice: tuple) -> tuple:
+    """The combination that is a level finer in the first dimension where there is one: dates leave the fewest rows to sum."""
+    for i, levels in enumerate(map(list, LEVELS.values())):
+        if choice[i] != levels[-1]:
+            return (*choice[:i], levels[levels.index(choice[i]) + 1], *choice[i + 1:])
+    raise ValueError(f"nothing is finer than {choice}")

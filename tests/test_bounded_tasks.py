@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators import quality, tasks
-from salesmart.plans import facts
+from salesmart.operators.storage import new_run_dir
+from salesmart.plans import facts, levels
 from salesmart.sources.tables import Sources
 
 
@@ -67,3 +68,23 @@ def test_no_task_counts_many_keys(spark, monkeypatch):
     rows = spark.range(3990).unionByName(spark.range(10))
     assert quality.check_primary_key(rows, "t", ["id"]).first().duplicate_keys == 10
     assert partitions_of_groups(quality.check_primary_key(rows, "t", ["id"])) == [40]
+
+
+def test_levels_summed_in_many_tasks_add_up(spark, data_root, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    dealt = []
+    monkeypatch.setattr(levels, "dealt_out", lambda df, *columns: dealt.append(tasks.dealt_out(df, *columns)) or dealt[-1])
+    stored = jobs.sales_performance_by_level(spark, f"{data_root}/sf0.001")
+    assert len(dealt) == 17 and max(d.groupBy(F.spark_partition_id()).count().count() for d in dealt) > 8
+    found = stored.groupBy(*levels.LEVELS).agg(*[F.sum(c).alias(c) for c in ("order_qty", "gross_discount", "profit_margin")]).collect()
+    assert len(found) == 18 and len({tuple(r)[3:] for r in found}) == 1
+    assert stored.count() == stored.select(*levels.LEVELS, *levels.FINEST).distinct().count()
+
+
+def test_levels_without_sales_are_empty(spark, data_root):
+    """Each level has its folder, with the columns of the others, even if nothing was sold."""
+    build = jobs._dims(spark, f"{data_root}/sf0.001", ratings=False)[1]
+    fact = spark.createDataFrame([], "order_qty smallint, gross_discount decimal(19,4), profit_margin decimal(19,4), date_key int, product_key int, sales_associate_key int")
+    levels.store_totals(fact, build["dim_date"], build["dim_product"], build["dim_sales_associate"], path := new_run_dir(spark, "test"), 3)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 0 and {*levels.FINEST} < {*stored.columns}
