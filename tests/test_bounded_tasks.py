@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators import quality, tasks
 from salesmart.operators.storage import new_run_dir
-from salesmart.plans import facts, levels
+from salesmart.plans import dimensions, facts, levels
 from salesmart.sources.tables import Sources
 
 
@@ -70,6 +70,13 @@ def test_no_task_counts_many_keys(spark, monkeypatch):
     assert partitions_of_groups(quality.check_primary_key(rows, "t", ["id"])) == [40]
 
 
+def test_no_task_drops_copies_of_many_orders(orders, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
+    known = orders.replace(sales_order_header=orders.sales_order_header.withColumns(
+        {"sales_person_id": F.lit(None).cast("bigint"), "sub_total": F.lit(1).cast("decimal(19,4)")}))
+    assert 11 in partitions_of_groups(dimensions.associate_year_totals(known))
+
+
 def test_levels_summed_in_many_tasks_add_up(spark, data_root, monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
     dealt = []
